@@ -51,7 +51,7 @@ FROM stat_files
 
 STAT_LINES_SQL = """
 SELECT file_id, rate_id, fetched_at, list_transform(string_split(regexp_replace(content, '^\\x{FEFF}', ''), chr(10)),
-                                                     l -> regexp_replace(l, '\\r$', '')) AS lines
+                                                     lambda l: regexp_replace(l, '\\r$', '')) AS lines
 FROM stat_files
 """
 
