@@ -25,7 +25,7 @@ from tickweave.sources.sinks import append_quality_events, write_table
 def curated_rows(spark: SparkSession, root: str, fill_gaps: bool = False) -> DataFrame:
     t = Tables(spark, root)
     bars = curate.current_bars(t.feed_bars, t.instruments)
-    return curate.curate(bars, rates.ingest_rate_pages(t.rate_pages).decisions, fill_gaps=fill_gaps)
+    return curate.curate(bars, rates.decisions_from_pages(t.rate_pages), fill_gaps=fill_gaps)
 
 
 def curate_market_series(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,9 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 def market_report(spark: SparkSession, root: str) -> DataFrame:
     """Report job: writes status, rate-move and chart tables; returns the status rows."""
     out = folder(spark, "market_report")
-    report = build_report(curated_rows(spark, root), LOOKBACK_DAYS)
+    # The curated input is written once and read back, so the three report tables do not recompute it.
+    write_table(curated_rows(spark, root), f"{out}/curated", sort_within=["series_id", "date"])
+    report = build_report(spark.read.parquet(f"{out}/curated"), LOOKBACK_DAYS)
     write_table(report.summary, f"{out}/status")
     write_table(report.moves, f"{out}/material_rate_move")
     write_table(report.chart, f"{out}/chart_series")
@@ -133,7 +135,7 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     typed = typed_feed_bars(t.feed_bars, t.instruments)
     current = curate.current_bars(t.feed_bars, t.instruments)
-    cur = curate.curate(current, rates.ingest_rate_pages(t.rate_pages).decisions)
+    cur = curate.curate(current, rates.decisions_from_pages(t.rate_pages))
     stages = [("landed", typed), ("lookback", bar_jobs.select_lookback(spark, root)),
               ("deduplicated", current), ("curated", cur), ("report", R.trailing_days(cur))]
     out = None
@@ -206,7 +208,7 @@ def incremental_curate(spark: SparkSession, root: str) -> DataFrame:
     cur_table = incremental.curated_table(spark, f"{base}/curated")
     typed = type_bars(t.feed_bars, t.instruments).select(*S.CURRENT_BAR_COLUMNS, "rate_id")
     cutoff = F.lit(INCREMENTAL_CUTOFF)
-    decisions = rates.ingest_rate_pages(t.rate_pages).decisions
+    decisions = rates.decisions_from_pages(t.rate_pages)
     bars_table.reset(typed.schema)
     cur_table.reset(spark.createDataFrame([], curate.curate(curate.current_bars(t.feed_bars, t.instruments),
                                                             decisions).schema).schema)

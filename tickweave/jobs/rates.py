@@ -107,7 +107,7 @@ def quarantine_invalid_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, root: str) -> DataFrame:
-    return rates.ingest_rate_pages(Tables(spark, root).rate_pages).decisions
+    return rates.decisions_from_pages(Tables(spark, root).rate_pages)
 
 
 def ingest_rate_pages(spark: SparkSession, root: str) -> DataFrame:

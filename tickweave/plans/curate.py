@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import schemas as S
-from tickweave.operators.asof import asof_join
+from tickweave.operators.asof import AsofSide, asof_join, asof_join_many
 from tickweave.operators.dedup import dedupe_keep_last
 from tickweave.operators.windows import with_rolling_metrics
 from tickweave.plans.rates import monthly_changes
@@ -53,11 +53,11 @@ def align_monthly(calendar: DataFrame, monthly: DataFrame, by=()) -> DataFrame:
 
 
 def aligned_rates(calendar: DataFrame, decisions: DataFrame, monthly: DataFrame, by=()) -> DataFrame:
-    """(rate_id, date, rate, rate_mom_change_bps) for every calendar day."""
-    a = asof_rates(calendar, decisions, by).select(*by, "rate_id", "date", "rate")
-    b = align_monthly(calendar, monthly, by).select(*by, "rate_id", "date",
-                                                    F.col("change_bps").alias("rate_mom_change_bps"))
-    return a.join(b, [*by, "rate_id", "date"], "inner")
+    """(rate_id, date, rate, rate_mom_change_bps) for every calendar day, in one as-of pass."""
+    sides = [AsofSide(decisions.select(*by, "rate_id", "date", "rate"), "date", ("rate",), keep_time=False),
+             AsofSide(monthly.select(*by, "rate_id", "month_end", F.col("change_bps").alias("rate_mom_change_bps")),
+                      "month_end", ("rate_mom_change_bps",), keep_time=False)]
+    return asof_join_many(calendar, sides, [*by, "rate_id"], on="date")
 
 
 def attach_rates(bars: DataFrame, aligned: DataFrame, by=()) -> DataFrame:

@@ -31,6 +31,13 @@ def decision_rows(rate_pages: DataFrame, signed: bool = False) -> DataFrame:
     return read_decision_cells(resolve_rate_columns(extract_page_tables(rate_pages)), signed=signed)
 
 
+def decisions_from_pages(rate_pages: DataFrame, signed: bool = False) -> DataFrame:
+    """Typed decisions (rate_id, date, rate): valid rows of all pages, latest page per (rate_id, date)."""
+    valid = decision_rows(rate_pages, signed=signed).filter(F.col("date").isNotNull() & F.col("rate").isNotNull())
+    return keep_last(valid.select("rate_id", "date", "rate", "fetched_at", "page_id"),
+                     ["rate_id", "date"], ["fetched_at", "page_id"]).select(*S.DECISION_COLUMNS)
+
+
 def page_headers(rate_pages: DataFrame) -> DataFrame:
     """One row per page table header position: trimmed, lower-cased names."""
     tables = extract_page_tables(rate_pages).filter(F.col("row_no") == 1)
@@ -53,11 +60,9 @@ def ingest_rate_pages(rate_pages: DataFrame, signed: bool = False) -> RateIngest
     ``NULL_VALUES`` event (disposition ``QUARANTINED``) per page.
     """
     rows = decision_rows(rate_pages, signed=signed)
-    valid = rows.filter(F.col("date").isNotNull() & F.col("rate").isNotNull())
     rejects = rows.filter(F.col("date").isNull() | F.col("rate").isNull()).select(
         "page_id", "row_no", "rate_id", "date_text", "rate_text")
-    decisions = keep_last(valid.select("rate_id", "date", "rate", "fetched_at", "page_id"),
-                          ["rate_id", "date"], ["fetched_at", "page_id"]).select(*S.DECISION_COLUMNS)
+    decisions = decisions_from_pages(rate_pages, signed=signed)
     status = page_table_status(rate_pages)
     spark = rate_pages.sparkSession
     parse = Q.check_parse_failures(status, spark.createDataFrame([], S.STAT_FILES),
