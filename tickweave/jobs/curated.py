@@ -25,7 +25,8 @@ from tickweave.sources.sinks import append_quality_events, write_table
 def curated_rows(spark: SparkSession, root: str, fill_gaps: bool = False) -> DataFrame:
     t = Tables(spark, root)
     bars = curate.current_bars(t.feed_bars, t.instruments)
-    return curate.curate(bars, rates.decisions_from_pages(t.rate_pages), fill_gaps=fill_gaps)
+    return curate.curate(bars, rates.decisions_from_pages(t.rate_pages), fill_gaps=fill_gaps,
+                         calendar=curate.delivered_calendar(t.feed_bars, t.instruments))
 
 
 def curate_market_series(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.schemas import DELIVERY_ORDER
@@ -12,17 +12,15 @@ def keep_last(df: DataFrame, keys, order_by=DELIVERY_ORDER) -> DataFrame:
     """One whole row per key: the row with the greatest ordering key.
 
     Values are kept as they are, nulls included (a later correction that
-    nulls a price wins). Implemented as ``max_by(struct(row), struct(order))``
-    in a grouped aggregate, so rows are reduced map-side before the shuffle:
-    a key delivered thousands of times (the index re-delivered by every
-    fetch) is collapsed in each task before anything moves. Exact copies
-    carry equal ordering keys and equal values, so any one of them is kept.
+    nulls a price wins). Written as ``row_number() = 1`` over the key ordered
+    by the ordering columns descending; Spark plans it with a partial
+    ``WindowGroupLimit`` before the shuffle, so a key delivered thousands of
+    times (the index re-delivered by every fetch) is cut to one row in each
+    task before anything moves. Exact copies carry equal ordering keys and
+    equal values, so any one of them is kept.
     """
-    cols = df.columns
-    payload = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[F.col(c) for c in order_by])
-    return df.groupBy(*keys).agg(F.max_by(payload, order).alias("_row")).select(
-        *[F.col("_row")[c].alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order_by])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_keep_last(bars: DataFrame, keys=("series_id",), date_col: str = "date",

@@ -21,9 +21,21 @@ from tickweave.operators.asof import AsofSide, asof_join, asof_join_many
 from tickweave.operators.dedup import dedupe_keep_last
 from tickweave.operators.windows import with_rolling_metrics
 from tickweave.plans.rates import monthly_changes
+from tickweave.functions.dates import to_trading_date
 from tickweave.sources.landed import type_bars
 
 
+def delivered_calendar(feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Trading calendar straight from the deliveries (same pairs as from the current bars)."""
+    return trading_calendar(type_bars_dates(feed, instruments))
+
+
+def type_bars_dates(feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    inst = instruments.select("series_id", "rate_id", "tz")
+    return feed.select("series_id", "ts").join(inst, "series_id", "inner").select(
+        "rate_id", to_trading_date("ts", "tz").alias("date"))
+
+
 def current_bars(feed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Latest arrival per series and trading date (whole row, nulls kept).
 
@@ -71,7 +83,7 @@ def latest_bar_date(bars: DataFrame):
 
 
 def curate(bars: DataFrame, decisions: DataFrame, fill_gaps: bool = False, monthly: DataFrame | None = None,
-           by=()) -> DataFrame:
+           by=(), calendar: DataFrame | None = None) -> DataFrame:
     """Curated rows from current bars (one per series and date) and rate observations.
 
     ``decisions`` has (rate_id, date, rate). By default the monthly change
@@ -80,9 +92,12 @@ def curate(bars: DataFrame, decisions: DataFrame, fill_gaps: bool = False, month
     and runs to the month of the latest bar, so a hold reads 0 and past rows
     never change when later data arrives. ``monthly`` overrides the grid.
     ``by`` adds grouping keys (for example a run id) to every step.
+    ``calendar`` may be given from the typed deliveries: keep-last does not
+    change which (rate_id, date) pairs exist, and a plain distinct over a
+    two-column scan is cheaper than deriving it from the deduplicated rows.
     """
     metrics = with_rolling_metrics(bars, [*by, "series_id"], "close")
-    calendar = trading_calendar(bars, by)
+    calendar = calendar if calendar is not None else trading_calendar(bars, by)
     if monthly is None:
         monthly = monthly_changes(decisions, fill_gaps=fill_gaps,
                                   extend_to=latest_bar_date(bars) if fill_gaps else None, by=by)

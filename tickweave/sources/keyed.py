@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickweave.operators.dedup import keep_last
+
 BUCKET = "_bucket"
 
 
@@ -57,9 +59,7 @@ class KeyedTable:
 
     def _latest_per_key(self, df: DataFrame) -> DataFrame:
         if self.order_by:
-            payload = F.struct(*[F.col(c) for c in df.columns])
-            return df.groupBy(*self.keys).agg(F.max_by(payload, F.struct(*self.order_by)).alias("_r")) \
-                     .select("_r.*")
+            return keep_last(df, self.keys, self.order_by)
         return df.dropDuplicates(self.keys)
 
     def merge(self, changes: DataFrame) -> None:
