@@ -38,6 +38,11 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({TYPED_BARS_SQL})) WHERE rn = 1
 """
 
+CURRENT_BARS_COLUMNS_SQL = f"""
+SELECT series_id, date, open, high, low, close, adj_close, volume, fetch_id, row_no, fetched_at
+FROM ({CURRENT_BARS_SQL})
+"""
+
 LOOKBACK_BARS_SQL = f"""
 SELECT * FROM ({TYPED_BARS_SQL}) WHERE date >= DATE '2026-03-04' AND date < DATE '2026-06-12'
 """

@@ -22,6 +22,104 @@ from tickweave.sources.preamble import read_preamble_tables
 from tickweave.sources.sinks import append_quality_events, write_table
 
 
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+def curated_sql(rates_sql: str, changes_sql: str) -> str:
+    """Curated rows: window metrics on the current bars, as-of rate and as-of monthly change."""
+    return f"""
+WITH b AS ({bar_jobs.CURRENT_BARS_SQL}),
+lr AS (SELECT *, CASE WHEN prev <> 0 AND close / prev > 0 THEN ln(close / prev) END AS r
+       FROM (SELECT *, lag(close) OVER (PARTITION BY series_id ORDER BY date) AS prev FROM b)),
+m AS (SELECT *, CASE WHEN count(close) OVER w20 >= 10 THEN avg(close) OVER w20 END AS rolling_avg_20d,
+             CASE WHEN count(r) OVER w14 >= 7 THEN stddev_samp(r) OVER w14 * sqrt(252) END AS volatility_14d_ann
+      FROM lr
+      WINDOW w20 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+             w14 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+cal AS ({bar_jobs.TRADING_CALENDAR_SQL}),
+a AS (SELECT c.rate_id, c.date, d.rate FROM cal c ASOF LEFT JOIN ({rates_sql}) d
+      ON c.rate_id = d.rate_id AND c.date >= d.date),
+al AS (SELECT c.rate_id, c.date, x.change_bps FROM cal c ASOF LEFT JOIN ({changes_sql}) x
+       ON c.rate_id = x.rate_id AND c.date >= x.month_end)
+SELECT m.series_id, m.date, m.open, m.high, m.low, m.close, m.volume, m.rolling_avg_20d, m.volatility_14d_ann,
+       a.rate, al.change_bps AS rate_mom_change_bps
+FROM m LEFT JOIN a ON a.rate_id = m.rate_id AND a.date = m.date
+       LEFT JOIN al ON al.rate_id = m.rate_id AND al.date = m.date
+"""
+
+
+CURATED_SQL = curated_sql(rate_jobs.DECISIONS_SQL, rate_jobs.RATE_CHANGE_SQL)
+CURATED_FILLED_SQL = curated_sql(rate_jobs.DECISIONS_SQL, rate_jobs.RATE_CHANGE_FILLED_SQL)
+CURATED_STAT_RATES_SQL = curated_sql(rate_jobs.STAT_OBSERVATIONS_SQL, rate_jobs.MONTHLY_CHANGES_FROM_TABLES_SQL)
+
+TRAILING_DAYS_SQL = f"""
+SELECT * FROM ({CURATED_SQL}) QUALIFY date >= max(date) OVER (PARTITION BY series_id) - INTERVAL 90 DAY
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT series_id, date AS as_at, close, rate, volatility_14d_ann FROM ({CURATED_SQL})
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date DESC) = 1
+"""
+
+LAST_NON_NULL_CHANGE_SQL = f"""
+SELECT series_id, date, rate, rate_mom_change_bps AS change_bps FROM ({TRAILING_DAYS_SQL})
+WHERE rate_mom_change_bps IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date DESC) = 1
+"""
+
+RAG_CASE_SQL = """CASE WHEN v IS NULL OR isnan(v) THEN ['NO_DATA', 'No Data', '#999999']
+     WHEN v >= 0.25 THEN ['RED', 'RED — High market stress', '#E63946']
+     WHEN v >= 0.15 THEN ['AMBER', 'AMBER — Elevated volatility', '#F4A261']
+     ELSE ['GREEN', 'GREEN — Normal conditions', '#2A9D8F'] END"""
+
+RAG_STATUS_SQL = f"""
+SELECT series_id, date, s[1] AS status, s[2] AS label, s[3] AS colour
+FROM (SELECT *, {RAG_CASE_SQL.replace("v ", "volatility_14d_ann ").replace("(v)", "(volatility_14d_ann)")} AS s
+      FROM ({CURATED_SQL}))
+"""
+
+MATERIAL_RATE_MOVE_SQL = f"""
+SELECT series_id, date, rate, change_bps, CASE WHEN change_bps < 0 THEN 'Cut' ELSE 'Hike' END AS move,
+       CASE WHEN change_bps < 0 THEN 'Cut' ELSE 'Hike' END || ' ' || CAST(CAST(round(abs(change_bps)) AS BIGINT) AS VARCHAR)
+         || 'bps' AS text
+FROM ({LAST_NON_NULL_CHANGE_SQL}) WHERE abs(change_bps) >= 25
+"""
+
+STATUS_SUMMARY_SQL = f"""
+SELECT series_id, as_at, close, rate, volatility_14d_ann, s[1] AS status, s[2] AS label, s[3] AS colour,
+       'Data as at ' || coalesce(strftime(as_at, '%d %b %Y'), 'n/a') || '  |  ' || series_id || ': '
+       || coalesce(format('{{:,.0f}}', close), 'n/a') || '  |  Policy rate: '
+       || coalesce(printf('%.2f%%', rate), 'n/a') AS headline
+FROM (SELECT *, {RAG_CASE_SQL.replace("v ", "volatility_14d_ann ").replace("(v)", "(volatility_14d_ann)")} AS s
+      FROM ({LATEST_SNAPSHOT_SQL}))
+"""
+
+CHART_SERIES_SQL = f"""
+WITH t AS ({TRAILING_DAYS_SQL})
+SELECT series_id, date, 'price' AS panel, 'close' AS metric, close AS value,
+       NULL::DOUBLE AS amber_level, NULL::DOUBLE AS red_level FROM t
+UNION ALL SELECT series_id, date, 'price', 'rolling_avg_20d', rolling_avg_20d, NULL, NULL FROM t
+UNION ALL SELECT series_id, date, 'volatility', 'volatility_pct', volatility_14d_ann * 100, 15.0, 25.0 FROM t
+UNION ALL SELECT series_id, date, 'rate', 'rate', rate, NULL, NULL FROM t
+"""
+
+RAG_STATUS_HISTORY_SQL = f"""
+SELECT series_id, CAST(year(date) AS INTEGER) AS year, status, count(*) AS days FROM ({RAG_STATUS_SQL})
+GROUP BY ALL
+"""
+
+WATCH_LIST_SQL = f"""
+SELECT s.series_id, s.as_at, s.status, m.move, m.change_bps
+FROM ({STATUS_SUMMARY_SQL}) s LEFT JOIN ({MATERIAL_RATE_MOVE_SQL}) m USING (series_id)
+WHERE s.status IN ('AMBER', 'RED') OR m.move IS NOT NULL
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+{bar_jobs.STAGE_COUNTS_BASE_SQL}
+UNION ALL SELECT 'curated', series_id, count(*) FROM ({CURATED_SQL}) GROUP BY series_id
+UNION ALL SELECT 'report', series_id, count(*) FROM ({TRAILING_DAYS_SQL}) GROUP BY series_id
+"""
+
+
 def curated_rows(spark: SparkSession, root: str, fill_gaps: bool = False) -> DataFrame:
     t = Tables(spark, root)
     bars = curate.current_bars(t.feed_bars, t.instruments)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickweave import schemas as S
 from tickweave.functions.dates import utc_date
 from tickweave.jobs.common import Tables, folder
+from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs.bars import dedupe_keep_last
 from tickweave.operators import quality as Q
 from tickweave.operators.columns import coerce_stat_cells
@@ -73,6 +74,123 @@ SELECT rate_id, date, rate FROM (
 """
 
 
+CELL_TEXT_SQL = r"""regexp_replace(replace(replace(replace(replace(replace(regexp_replace(CELL, '<[^>]*>', '', 'g'),
+  '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&'), '^[\s\xa0]+|[\s\xa0]+$', '', 'g')"""
+
+PAGE_TABLES_SQL = r"""
+WITH p AS (
+  SELECT page_id, rate_id, timezone('UTC', fetched_at) AS fetched_at,
+         regexp_extract(html, '(?is)<table\b[^>]*>(.*?)</table\s*>', 1) AS body
+  FROM rate_pages WHERE regexp_matches(html, '(?is)<table\b[^>]*>(.*?)</table\s*>')),
+ok AS (SELECT *, regexp_extract_all(body, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1) AS rs
+       FROM p WHERE NOT regexp_matches(body, '(?is)<table\b')),
+h AS (SELECT *, coalesce(list_position(list_transform(rs, lambda r: regexp_matches(r, '(?is)<th\b')), true), 0) AS hpos
+      FROM ok)
+SELECT page_id, rate_id, fetched_at, CAST(i - hpos AS INTEGER) AS row_no,
+       CASE WHEN hpos > 0 THEN list_transform(regexp_extract_all(rs[hpos], '(?is)<th\b[^>]*>(.*?)</th\s*>', 1),
+                                              lambda cell: HEADER_TEXT) ELSE [] END AS headers,
+       list_transform(regexp_extract_all(rs[i], '(?is)<td\b[^>]*>(.*?)</td\s*>', 1), lambda cell: DATA_TEXT) AS cells
+FROM h, range(hpos + 1, len(rs) + 1) AS t(i)
+""".replace("HEADER_TEXT", CELL_TEXT_SQL.replace("CELL", "cell")).replace("DATA_TEXT", CELL_TEXT_SQL.replace("CELL", "cell"))
+
+RESOLVED_ROWS_SQL = f"""
+SELECT *, coalesce(dpos - 1, 0) AS date_index, coalesce(rpos - 1, 2) AS rate_index,
+       dpos IS NULL AS date_fallback, rpos IS NULL AS rate_fallback,
+       cells[coalesce(dpos, 1)] AS date_text, cells[coalesce(rpos, 3)] AS rate_text
+FROM (SELECT *,
+        list_position(list_transform(headers, lambda h: contains(lower(trim(h)), 'date')
+                                                  OR contains(lower(trim(h)), 'effective')), true) AS dpos,
+        list_position(list_transform(headers, lambda h: contains(lower(trim(h)), 'rate')
+                                                  AND NOT contains(lower(trim(h)), 'change')), true) AS rpos
+      FROM ({PAGE_TABLES_SQL}))
+"""
+
+PARSED_ROWS_SQL = f"""
+SELECT *, coalesce(try_strptime(trim(date_text), '%d %b %Y'), try_strptime(trim(date_text), '%d %B %Y'),
+                   try_strptime(trim(date_text), '%d/%m/%Y'), try_strptime(trim(date_text), '%d-%b-%Y'),
+                   try_strptime(trim(date_text), '%Y-%m-%d'))::DATE AS date,
+       TRY_CAST(nullif(regexp_extract(rate_text, '([0-9.]+)', 1), '') AS DOUBLE) AS rate
+FROM ({RESOLVED_ROWS_SQL})
+"""
+
+DECISIONS_SQL = f"""
+SELECT rate_id, date, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY rate_id, date ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM ({PARSED_ROWS_SQL}) WHERE date IS NOT NULL AND rate IS NOT NULL) WHERE rn = 1
+"""
+
+EXTRACT_PAGE_TABLES_SQL = f"SELECT page_id, rate_id, row_no, headers, cells FROM ({PAGE_TABLES_SQL})"
+
+NORMALIZE_PAGE_HEADERS_SQL = f"""
+SELECT page_id, CAST(p - 1 AS INTEGER) AS position, lower(trim(headers[p])) AS header
+FROM ({PAGE_TABLES_SQL}), range(1, len(headers) + 1) AS t(p) WHERE row_no = 1
+"""
+
+RESOLVE_RATE_COLUMNS_SQL = f"""
+SELECT page_id, CAST(date_index AS INTEGER) AS date_index, CAST(rate_index AS INTEGER) AS rate_index,
+       date_fallback, rate_fallback FROM ({RESOLVED_ROWS_SQL}) WHERE row_no = 1
+"""
+
+PARSE_RATE_DATES_SQL = f"SELECT page_id, row_no, date_text, date FROM ({PARSED_ROWS_SQL})"
+
+EXTRACT_RATE_NUMBER_SQL = f"SELECT page_id, row_no, rate_text, rate FROM ({PARSED_ROWS_SQL})"
+
+QUARANTINE_SQL = f"""
+SELECT page_id, row_no, rate_id, date_text, rate_text FROM ({PARSED_ROWS_SQL}) WHERE date IS NULL OR rate IS NULL
+"""
+
+
+def month_last_sql(observations: str, filled_until: str | None = None) -> str:
+    """Monthly grid SQL over (rate_id, date, rate) rows; with ``filled_until`` the gap-filled variant."""
+    last = "l" if filled_until is None else f"greatest(l, date_trunc('month', ({filled_until}))::DATE)"
+    value = ("mo.rate" if filled_until is None else
+             "last_value(mo.rate IGNORE NULLS) OVER (PARTITION BY g.rate_id ORDER BY g.m "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    return f"""
+WITH o AS ({observations}),
+b AS (SELECT rate_id, date_trunc('month', min(date))::DATE AS f, date_trunc('month', max(date))::DATE AS l
+      FROM o GROUP BY rate_id),
+g AS (SELECT rate_id, CAST(unnest(generate_series(f, {last}, INTERVAL 1 MONTH)) AS DATE) AS m FROM b),
+mo AS (SELECT rate_id, date_trunc('month', date)::DATE AS m, arg_max(rate, date) AS rate
+       FROM o WHERE rate IS NOT NULL GROUP BY 1, 2)
+SELECT g.rate_id, last_day(g.m) AS month_end, {value} AS rate FROM g LEFT JOIN mo USING (rate_id, m)
+"""
+
+
+def change_bps_sql(grid: str) -> str:
+    return f"""
+SELECT rate_id, month_end, rate,
+       round((rate - lag(rate) OVER (PARTITION BY rate_id ORDER BY month_end)) * 100, 6) AS change_bps
+FROM ({grid})
+"""
+
+
+RESAMPLE_MONTH_LAST_SQL = month_last_sql(DECISIONS_SQL)
+RESAMPLE_MONTH_LAST_FILLED_SQL = month_last_sql(DECISIONS_SQL, f"SELECT max(date) FROM ({bar_jobs.CURRENT_BARS_SQL})")
+RATE_CHANGE_SQL = change_bps_sql(RESAMPLE_MONTH_LAST_SQL)
+RATE_CHANGE_FILLED_SQL = change_bps_sql(RESAMPLE_MONTH_LAST_FILLED_SQL)
+MONTHLY_CHANGES_FROM_TABLES_SQL = change_bps_sql(month_last_sql(STAT_OBSERVATIONS_SQL))
+
+ASOF_RATE_SQL = f"""
+SELECT c.rate_id, c.date, d.date AS decision_date, d.rate
+FROM ({bar_jobs.TRADING_CALENDAR_SQL}) c ASOF LEFT JOIN ({DECISIONS_SQL}) d
+  ON c.rate_id = d.rate_id AND c.date >= d.date
+"""
+
+ALIGN_MONTHLY_SQL = f"""
+SELECT c.rate_id, c.date, m.month_end, m.change_bps
+FROM ({bar_jobs.TRADING_CALENDAR_SQL}) c ASOF LEFT JOIN ({RATE_CHANGE_SQL}) m
+  ON c.rate_id = m.rate_id AND c.date >= m.month_end
+"""
+
+ATTACH_RATES_SQL = f"""
+SELECT b.series_id, b.date, b.rate_id, a.rate, m.change_bps AS rate_mom_change_bps
+FROM ({bar_jobs.CURRENT_BARS_SQL}) b
+LEFT JOIN ({ASOF_RATE_SQL}) a ON a.rate_id = b.rate_id AND a.date = b.date
+LEFT JOIN ({ALIGN_MONTHLY_SQL}) m ON m.rate_id = b.rate_id AND m.date = b.date
+"""
+
+
 # ---- page jobs ------------------------------------------------------------------------------------
 
 def extract_page_tables(spark: SparkSession, root: str) -> DataFrame:
