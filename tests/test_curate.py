@@ -75,3 +75,39 @@ def test_incremental_and_streamed_tables_equal_a_full_rebuild(spark):
     _, full = spark_rows(curated.curate_market_series_filled(spark, root))
     _, inc = spark_rows(curated.incremental_curate(spark, root))
     assert_same_rows(inc, full)
+
+
+def test_restatement_audit_matches_separate_runs(spark):
+    """Brute force: twelve separate curate runs on the rows fetched before each run date, diffed in pandas."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tickweave.plans import audit, curate, rates
+    from tickweave.sources.landed import read_landed
+
+    root = tables_dir("sf0.01")
+    feed, inst, pages = (read_landed(spark, root, n) for n in ("feed_bars", "instruments", "rate_pages"))
+    cols = list(audit.AUDITED_COLUMNS)
+    runs = []
+    for as_of in audit.month_end_runs():
+        cut = F.lit(dt.datetime.combine(as_of, dt.time()))
+        bars = curate.current_bars(feed.filter(F.col("fetched_at") < cut), inst)
+        dec = rates.decisions_from_pages(pages.filter(F.col("fetched_at") < cut))
+        runs.append((as_of, curate.curate(bars, dec).select("series_id", "date", *cols).toPandas()))
+    expected = []
+    for (_, old), (as_of, new) in zip(runs, runs[1:]):
+        m = old.merge(new, on=["series_id", "date"], suffixes=("_old", "_new"))
+        for c in cols:
+            a, b = m[f"{c}_old"], m[f"{c}_new"]
+            both = a.notna() & b.notna()
+            close = (a - b).abs() <= 1e-9 * np.maximum(a.abs(), b.abs())
+            diff = (a.isna() != b.isna()) | (both & ~close)
+            for r in m[diff].itertuples(index=False):
+                o, n = getattr(r, f"{c}_old"), getattr(r, f"{c}_new")
+                expected.append((dt.datetime.combine(as_of, dt.time()), r.series_id, pd.Timestamp(r.date).to_pydatetime(),
+                                 c, None if pd.isna(o) else float(o), None if pd.isna(n) else float(n)))
+    _, actual = spark_rows(curated.restatement_audit(spark, root))
+    actual = [tuple(pd.Timestamp(v).to_pydatetime() if k in (0, 2) else v for k, v in enumerate(r)) for r in actual]
+    assert len(expected) > 0
+    assert_same_rows(actual, expected)

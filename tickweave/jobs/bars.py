@@ -119,6 +119,26 @@ SELECT series_id, date, count(*) AS deliveries, count(DISTINCT close) AS distinc
 FROM ({TYPED_BARS_SQL}) GROUP BY series_id, date HAVING count(DISTINCT close) >= 2
 """
 
+LATEST_BAR_SQL = f"""
+SELECT series_id, date, close, volume, fetch_id, fetched_at FROM ({CURRENT_BARS_SQL})
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date DESC) = 1
+"""
+
+QUALITY_COUNTS_SQL = f"""
+SELECT series_id, count(*) AS records, count(*) FILTER (WHERE close IS NULL) AS null_closes,
+       count(*) - count(DISTINCT date) AS surplus
+FROM ({TYPED_BARS_SQL}) GROUP BY series_id
+"""
+
+INGEST_BARS_SQL = f"""
+SELECT b.series_id, b.rate_id, b.date, b.open * f AS open, b.high * f AS high, b.low * f AS low, b.close * f AS close,
+       b.volume,
+       row_number() OVER (PARTITION BY b.series_id, b.date ORDER BY b.fetched_at, b.fetch_id, b.row_no) AS ingest_seq
+FROM (SELECT *, CASE WHEN close <> 0 THEN adj_close / close END AS f FROM ({LOOKBACK_BARS_SQL})) b
+JOIN instruments i ON i.series_id = b.series_id
+WHERE i.listed_on < DATE '2026-06-12' AND (i.delisted_on IS NULL OR i.delisted_on >= DATE '2026-03-04')
+"""
+
 STAGE_COUNTS_BASE_SQL = f"""
 SELECT 'landed' AS stage, series_id, count(*) AS rows FROM ({TYPED_BARS_SQL}) GROUP BY series_id
 UNION ALL SELECT 'lookback', series_id, count(*) FROM ({LOOKBACK_BARS_SQL}) GROUP BY series_id

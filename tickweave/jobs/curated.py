@@ -24,10 +24,11 @@ from tickweave.sources.sinks import append_quality_events, write_table
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------
 
-def curated_sql(rates_sql: str, changes_sql: str) -> str:
+def curated_sql(rates_sql: str, changes_sql: str, bars_sql: str = bar_jobs.CURRENT_BARS_SQL) -> str:
     """Curated rows: window metrics on the current bars, as-of rate and as-of monthly change."""
+    calendar = f"SELECT DISTINCT rate_id, date FROM ({bars_sql}) WHERE rate_id IS NOT NULL"
     return f"""
-WITH b AS ({bar_jobs.CURRENT_BARS_SQL}),
+WITH b AS ({bars_sql}),
 lr AS (SELECT *, CASE WHEN prev <> 0 AND close / prev > 0 THEN ln(close / prev) END AS r
        FROM (SELECT *, lag(close) OVER (PARTITION BY series_id ORDER BY date) AS prev FROM b)),
 m AS (SELECT *, CASE WHEN count(close) OVER w20 >= 10 THEN avg(close) OVER w20 END AS rolling_avg_20d,
@@ -35,7 +36,7 @@ m AS (SELECT *, CASE WHEN count(close) OVER w20 >= 10 THEN avg(close) OVER w20 E
       FROM lr
       WINDOW w20 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
              w14 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
-cal AS ({bar_jobs.TRADING_CALENDAR_SQL}),
+cal AS ({calendar}),
 a AS (SELECT c.rate_id, c.date, d.rate FROM cal c ASOF LEFT JOIN ({rates_sql}) d
       ON c.rate_id = d.rate_id AND c.date >= d.date),
 al AS (SELECT c.rate_id, c.date, x.change_bps FROM cal c ASOF LEFT JOIN ({changes_sql}) x
@@ -51,6 +52,14 @@ CURATED_SQL = curated_sql(rate_jobs.DECISIONS_SQL, rate_jobs.RATE_CHANGE_SQL)
 CURATED_FILLED_SQL = curated_sql(rate_jobs.DECISIONS_SQL, rate_jobs.RATE_CHANGE_FILLED_SQL)
 CURATED_STAT_RATES_SQL = curated_sql(rate_jobs.STAT_OBSERVATIONS_SQL, rate_jobs.MONTHLY_CHANGES_FROM_TABLES_SQL)
 
+# The daily run sees only pages fetched before its run date and only its lookback window of bars.
+_PAGES_BEFORE_RUN = "FROM (SELECT * FROM rate_pages WHERE fetched_at < TIMESTAMPTZ '2026-06-12 00:00:00+00') AS rate_pages"
+_RUN_DECISIONS_SQL = rate_jobs.DECISIONS_SQL.replace("FROM rate_pages", _PAGES_BEFORE_RUN)
+DAILY_REFRESH_SQL = curated_sql(
+    _RUN_DECISIONS_SQL, rate_jobs.change_bps_sql(rate_jobs.month_last_sql(_RUN_DECISIONS_SQL)),
+    f"SELECT * FROM ({bar_jobs.INGEST_BARS_SQL}) QUALIFY row_number() OVER "
+    f"(PARTITION BY series_id, date ORDER BY ingest_seq DESC) = 1")
+
 TRAILING_DAYS_SQL = f"""
 SELECT * FROM ({CURATED_SQL}) QUALIFY date >= max(date) OVER (PARTITION BY series_id) - INTERVAL 90 DAY
 """

@@ -36,6 +36,11 @@ SELECT attempt_id, source, target, timezone('UTC', started_at) AS started_at, ev
 FROM (SELECT *, {FETCH_EVENT_TYPE_SQL} AS event_type FROM fetch_attempts) WHERE event_type IS NOT NULL
 """
 
+HOURLY_FETCH_FAILURES_SQL = f"""
+SELECT source, event_type, date_trunc('hour', started_at) AS window_start, count(*) AS failures
+FROM ({FETCH_FAILURES_SQL}) GROUP BY ALL
+"""
+
 FETCH_HEALTH_SQL = f"""
 SELECT source, CAST(timezone('UTC', started_at) AS DATE) AS day, coalesce({FETCH_EVENT_TYPE_SQL}, 'OK') AS outcome,
        count(*) AS attempts, sum(elapsed_ms) AS elapsed_ms_total, max(elapsed_ms) AS max_elapsed_ms
