@@ -102,6 +102,12 @@ FROM (SELECT *, {RAG_CASE_SQL.replace("v ", "volatility_14d_ann ").replace("(v)"
       FROM ({LATEST_SNAPSHOT_SQL}))
 """
 
+FORMAT_METRICS_SQL = f"""
+SELECT series_id, strftime(as_at, '%d %b %Y') AS date_text, format('{{:,.0f}}', close) AS close_text,
+       printf('%.1f%%', volatility_14d_ann * 100) AS vol_text, printf('%.2f%%', rate) AS rate_text
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
 CHART_SERIES_SQL = f"""
 WITH t AS ({TRAILING_DAYS_SQL})
 SELECT series_id, date, 'price' AS panel, 'close' AS metric, close AS value,
