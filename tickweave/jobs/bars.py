@@ -10,7 +10,8 @@ from tickweave.functions import dates
 from tickweave.jobs.common import AS_OF, BUFFER_DAYS, LOOKBACK_DAYS, LOGGED_AT, Tables, folder
 from tickweave.operators import quality as Q
 from tickweave.operators.approx import bar_coverage
-from tickweave.operators.bars import adjust_prices as scale_prices, lookback_bounds, select_lookback as in_lookback
+from tickweave.operators.bars import (adjust_prices as scale_prices, lookback_bounds, prefilter_lookback,
+                                     select_lookback as in_lookback)
 from tickweave.operators.dedup import surplus_per_key
 from tickweave.operators.windows import series_window, log_return, rolling_mean, rolling_volatility
 from tickweave.plans import audit, curate, incremental, ingest
@@ -156,7 +157,10 @@ def read_feed_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def select_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Typed bars of the 100-day lookback window ending before the run date."""
-    return in_lookback(read_feed_bars(spark, root), AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
+    t = Tables(spark, root)
+    feed = prefilter_lookback(t.feed_bars, AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
+    return in_lookback(typed_feed_bars(feed, t.instruments), AS_OF, LOOKBACK_DAYS, BUFFER_DAYS) \
+        .select(*S.TYPED_BAR_COLUMNS)
 
 
 def to_trading_date(spark: SparkSession, root: str) -> DataFrame:
