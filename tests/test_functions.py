@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tickweave.functions import (cell_text, coerce_numeric, extract_number, format_date, format_level, format_percent,
                                  format_rate, parse_date, rag_status, to_trading_date)

@@ -11,7 +11,6 @@ from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
 from tickweave.plans.incremental import current_bar_table
-from tickweave.sources.keyed import KeyedTable
 from tickweave.sources.landed import read_landed
 from tickweave.streaming import bars as bar_streams
 from tickweave.streaming.curate import CuratedStreams

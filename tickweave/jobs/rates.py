@@ -11,7 +11,6 @@ from tickweave.jobs.common import Tables, folder
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs.bars import dedupe_keep_last
 from tickweave.operators import quality as Q
-from tickweave.operators.columns import coerce_stat_cells
 from tickweave.operators.resample import resample_month_last as month_grid_last
 from tickweave.operators.windows import change_bps
 from tickweave.plans import curate, rates

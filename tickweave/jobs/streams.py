@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas as S
-from tickweave.jobs.common import Tables, folder
+from tickweave.jobs.common import Tables
 from tickweave.plans.incremental import current_bar_table
+from tickweave.session import job_folder
 from tickweave.sources.keyed import KeyedTable
 from tickweave.streaming import bars as bar_streams
 from tickweave.streaming.curate import CuratedStreams
@@ -17,7 +18,6 @@ from tickweave.streaming.sources import landed_stream, run_to_end
 
 def _fresh(spark: SparkSession, job: str) -> str:
     # Each run starts from an empty maintained table and checkpoint.
-    from tickweave.session import job_folder
     return job_folder(spark, job, fresh=True)
 
 

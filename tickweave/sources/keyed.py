@@ -78,9 +78,8 @@ class KeyedTable:
                 merged = self._latest_per_key(old.unionByName(incoming))
             else:
                 merged = old.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
-            merged = merged.select(*columns)
-        # Cut the lineage so the touched partitions can be overwritten while being read.
-        merged = merged.checkpoint(eager=True)
+            # Cut the lineage so the touched partitions can be overwritten while being read.
+            merged = merged.select(*columns).checkpoint(eager=True)
         (merged.repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
 
