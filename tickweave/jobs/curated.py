@@ -60,6 +60,22 @@ DAILY_REFRESH_SQL = curated_sql(
     f"SELECT * FROM ({bar_jobs.INGEST_BARS_SQL}) QUALIFY row_number() OVER "
     f"(PARTITION BY series_id, date ORDER BY ingest_seq DESC) = 1")
 
+RUN_EVENTS_SQL = f"""
+SELECT series_key, source, event_type, detail, disposition FROM ({bar_jobs.EMPTY_SERIES_SQL})
+UNION ALL SELECT series_key, source, event_type, detail, disposition FROM ({bar_jobs.NULL_CLOSES_SQL})
+UNION ALL SELECT series_key, source, event_type, detail, disposition FROM ({bar_jobs.DUPLICATE_BARS_SQL})
+UNION ALL SELECT CAST(payload_id AS VARCHAR), source, event_type, detail, disposition
+          FROM ({rate_jobs.PARSE_FAILURES_SQL})
+UNION ALL SELECT target, source, event_type, detail, disposition FROM ({rate_jobs.FETCH_FAILURES_SQL})
+"""
+
+HALTING_EVENTS_SQL = f"SELECT * FROM ({RUN_EVENTS_SQL}) WHERE disposition = 'PIPELINE_HALTED'"
+
+QUALITY_EVENTS_SQL = f"""
+SELECT TIMESTAMP '2026-06-12 02:00:00' AS timestamp_utc, source, event_type, detail, disposition, series_key
+FROM ({RUN_EVENTS_SQL} UNION ALL {rate_jobs.STAT_FALLBACK_EVENTS_SQL})
+"""
+
 TRAILING_DAYS_SQL = f"""
 SELECT * FROM ({CURATED_SQL}) QUALIFY date >= max(date) OVER (PARTITION BY series_id) - INTERVAL 90 DAY
 """

@@ -195,6 +195,42 @@ LEFT JOIN ({ALIGN_MONTHLY_SQL}) m ON m.rate_id = b.rate_id AND m.date = b.date
 """
 
 
+RESOLVE_STAT_COLUMNS_SQL = f"""
+SELECT file_id, coalesce(header[1] = 'Series ID', false) AS has_marker,
+       CAST(CASE WHEN header[1] = 'Series ID' THEN list_position(header, 'RMCRT') - 1 ELSE 1 END AS INTEGER)
+         AS rate_index,
+       CASE WHEN header[1] = 'Series ID' THEN NULL ELSE 'SCHEMA_CHANGE' END AS event_type,
+       CASE WHEN header[1] = 'Series ID' THEN NULL ELSE 'SCHEMA_FALLBACK_APPLIED' END AS disposition
+FROM (SELECT DISTINCT file_id, header FROM ({PREAMBLE_ROWS_SQL}))
+"""
+
+COERCE_STAT_VALUES_SQL = f"""
+SELECT file_id, line_no, header[p] AS code, try_strptime(fields[1], '%d/%m/%Y')::DATE AS date,
+       CASE WHEN isnan(TRY_CAST(fields[p] AS DOUBLE)) THEN NULL ELSE TRY_CAST(fields[p] AS DOUBLE) END AS value
+FROM ({PREAMBLE_ROWS_SQL}), range(2, len(header) + 1) AS t(p)
+"""
+
+PARSE_FAILURES_SQL = f"""
+SELECT page_id AS payload_id, 'rate_page' AS source, 'EMPTY_RESPONSE' AS event_type,
+       'No tables found on page ' || url AS detail, 'PIPELINE_HALTED' AS disposition
+FROM rate_pages WHERE NOT regexp_matches(html, '(?is)<table\\b[^>]*>(.*?)</table\\s*>')
+UNION ALL
+SELECT page_id, 'rate_page', 'PARSE_ERROR', 'First table on page nests another table: ' || url, 'PIPELINE_HALTED'
+FROM rate_pages WHERE regexp_matches(regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table\\s*>', 1),
+                                     '(?is)<table\\b')
+UNION ALL
+SELECT file_id, 'stat_table', 'PARSE_ERROR', 'No readable header on line 11 of ' || url, 'PIPELINE_HALTED'
+FROM stat_files WHERE file_id NOT IN (SELECT file_id FROM ({PREAMBLE_ROWS_SQL}))
+"""
+
+STAT_FALLBACK_EVENTS_SQL = f"""
+SELECT CAST(file_id AS VARCHAR) AS series_key, 'stat_table' AS source, 'SCHEMA_CHANGE' AS event_type,
+       'Expected ''Series ID'' header not found; using first two columns of ' || url AS detail,
+       'SCHEMA_FALLBACK_APPLIED' AS disposition
+FROM stat_files WHERE file_id IN (SELECT file_id FROM ({RESOLVE_STAT_COLUMNS_SQL}) WHERE NOT has_marker)
+"""
+
+
 # ---- page jobs ------------------------------------------------------------------------------------
 
 def extract_page_tables(spark: SparkSession, root: str) -> DataFrame:
