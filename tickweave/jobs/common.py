@@ -14,9 +14,9 @@ AS_OF = dt.date(2026, 6, 12)
 LOOKBACK_DAYS = 90
 BUFFER_DAYS = 10
 # Run time stamped on logged events.
-LOGGED_AT = dt.datetime(2026, 6, 12, 2, 0, 0)
+LOGGED_AT = dt.datetime(2026, 6, 12, 2, 0, 0, tzinfo=dt.timezone.utc)
 # Split between the initial build and the incremental refresh.
-INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1)
+INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class Tables:

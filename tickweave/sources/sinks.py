@@ -38,7 +38,10 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
 
 
 def stamp_events(events: DataFrame, logged_at: dt.datetime | None = None) -> DataFrame:
-    """Quality-log rows: the events stamped with one UTC run time, in log column order."""
+    """Quality-log rows: the events stamped with one run time, in log column order.
+
+    Pass an aware datetime (UTC); a naive one is read in the driver's local zone by PySpark.
+    """
     ts = F.lit(logged_at).cast("timestamp") if logged_at is not None else F.current_timestamp()
     cols = events.columns
     key = F.col("series_key").cast("string") if "series_key" in cols else F.lit(None).cast("string")
