@@ -19,7 +19,7 @@ from tickweave.plans.report import market_report as build_report
 from tickweave.sources.landed import read_feed_bars as typed_feed_bars, type_bars
 from tickweave.sources.pages import page_table_status
 from tickweave.sources.preamble import read_preamble_tables
-from tickweave.sources.sinks import append_quality_events, write_table
+from tickweave.sources.sinks import append_quality_events, write_curated, write_table
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------
@@ -168,7 +168,7 @@ def curate_market_series(spark: SparkSession, root: str) -> DataFrame:
     out = folder(spark, "curate_market_series")
     dup = Q.check_duplicates(surplus_per_key(typed_feed_bars(t.feed_bars, t.instruments), ["series_id"]))
     append_quality_events(Q.events_only(dup), f"{out}/quality_log", LOGGED_AT)
-    write_table(curated_rows(spark, root), f"{out}/curated", sort_within=["series_id", "date"])
+    write_curated(curated_rows(spark, root), f"{out}/curated")
     return spark.read.parquet(f"{out}/curated")
 
 

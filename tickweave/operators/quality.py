@@ -46,6 +46,14 @@ def requested_series(instruments: DataFrame, window_start, as_of) -> DataFrame:
         & (F.col("delisted_on").isNull() | (F.col("delisted_on") >= F.lit(window_start).cast("date"))))
 
 
+def split_valid(df: DataFrame, required) -> tuple[DataFrame, DataFrame]:
+    """Rows with every required column set, and the complementary rejects; together they are the input."""
+    ok = F.lit(True)
+    for c in required:
+        ok = ok & F.col(c).isNotNull()
+    return df.filter(ok), df.filter(~ok)
+
+
 def check_empty_series(requested: DataFrame, bars: DataFrame, source: str = S.SOURCE_MARKET_FEED,
                        disposition: str = S.PIPELINE_HALTED, key: str = "series_id") -> DataFrame:
     """``EMPTY_RESPONSE`` for each requested series with no row at all (null prices still count)."""

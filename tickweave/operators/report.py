@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.formatting import format_change_bps, format_date, format_level, format_percent, format_rate
 from tickweave.functions.status import AMBER_LEVEL, RED_LEVEL, rag_status
+from tickweave.schemas import CURATED_COLUMNS
+
+
+def project_curated(df: DataFrame) -> DataFrame:
+    """The curated columns in their fixed order (log returns and keys other than the series are dropped)."""
+    return df.select(*CURATED_COLUMNS)
+
+
+def sort_by_date(df: DataFrame, keys=("series_id",), date_col: str = "date") -> DataFrame:
+    """Ascending order by series and date (a global sort; sinks use ``write_curated`` instead)."""
+    return df.orderBy(*keys, date_col)
 
 
 def trailing_days(df: DataFrame, keys=("series_id",), days: int = 90, date_col: str = "date") -> DataFrame:

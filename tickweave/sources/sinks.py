@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
@@ -64,3 +64,20 @@ def append_quality_events(events: DataFrame, path: str, logged_at: dt.datetime |
 
 def read_quality_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, fmt=fmt, schema=schemas.QUALITY_LOG)
+
+
+def write_curated(df: DataFrame, path: str, fmt: str = "parquet", keys=("series_id",)) -> None:
+    """Overwrite the curated table: rows clustered by series and sorted by date inside each file.
+
+    The repartition by series gives each file whole series, and the sort within
+    partitions replaces a global sort; reruns on the same input write the same rows.
+    """
+    out = df.select(*schemas.CURATED_COLUMNS).repartition(*keys).sortWithinPartitions(*keys, "date")
+    write_table(out, path, fmt=fmt)
+
+
+def write_observed(df: DataFrame, path: str, name: str = "rows", fmt: str = "parquet") -> dict:
+    """Overwrite a table and return its row count, gathered during the write itself (no second job)."""
+    obs = Observation(name)
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt=fmt)
+    return obs.get
