@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.tables import pack
+from tickweave.llm.tables import Scratch, pack
 
 GRAM = 32
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two numbers of the cover
@@ -102,9 +102,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     A null text counts as empty. Rows without an id are returned whole and count for no other. Rows that repeat
     an id are one document: each gets the cuts of all. An empty table gives an empty result.
     """
-    packed = pack(docs)
-    texts = packed.select(F.col("row.doc_id").alias("doc_id"), F.coalesce("row.text", F.lit("")).alias("text"))
-    texts = texts.filter("doc_id is not null")
+    scratch = Scratch(docs.sparkSession, "passages")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,16 +122,18 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                                                  ["doc_id", "place", "bucket", "content", "again"])
 
     runs = texts.mapInArrow(runs_of, "doc_id bigint, place bigint, bucket bigint, content bigint, again boolean")
-    fresh = runs.filter("not again").groupBy("bucket", "content").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    buckets = fresh.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    known = fresh.join(buckets, "bucket", "left").filter("n > 1 or last_doc > first_doc")
-    known = known.select("bucket", "content", "first_doc", F.coalesce("n", F.lit(1)).alias("n"))
-    met = runs.join(known, ["bucket", "content"], "left").filter("again or first_doc is not null")
+    # One row per bucket tells most apart: a single text there, in one document or more.
+    buckets = runs.filter("not again").groupBy("bucket").agg(
+        F.min("content").alias("low"), F.max("content").alias("high"), F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    buckets = buckets.filter("n > 1").select("bucket", "first_doc", "n", F.expr("low < high").alias("mixed"))
+    met = scratch.save(runs.join(buckets, "bucket", "left").filter("again or (n > 1 and (mixed or doc_id > first_doc))"))
+    # In mixed buckets, the first document of each text.
+    firsts = met.filter("mixed and not again").groupBy("bucket", "content").agg(F.min("doc_id").alias("first_of_text"))
+    met = met.join(firsts, ["bucket", "content"], "left")
     # Whole runs that stand earlier, and first ones in buckets that hold others too.
-    met = met.withColumn("whole", F.expr("again or doc_id > first_doc")).filter("whole or n > 1")
-    by_doc = met.groupBy("doc_id").agg(F.collect_list(F.struct(
-        "place", F.when(~F.col("whole"), F.col("bucket")).alias("bucket"), (F.col("n") > CROWDED).alias("crowded"))).alias("runs"))
+    met = met.withColumn("whole", F.expr("again or doc_id > if(mixed, first_of_text, first_doc)")).filter("whole or mixed")
+    by_doc = met.filter("not whole").groupBy("doc_id").agg(F.collect_set(F.struct(
+        "place", "bucket", (F.col("n") > CROWDED).alias("crowded"))).alias("runs"))
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +142,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 text, out = text.encode(), []
                 for run in runs:
                     at, n, low = run["place"] >> 16, run["place"] >> 8 & 255, run["place"] & 255
-                    if run["bucket"] is None:
-                        out.append((None, doc_id, at, n, None))
-                    elif run["crowded"]:
+                    if run["crowded"]:
                         # Offsets of the 32 bytes in a window go by SPLIT; windows of a part share all but SPLIT - 1 bytes.
                         for part in range((low - n + 1) // SPLIT, low // SPLIT + 1):
                             a, b = max(at, at + low - part * SPLIT - SPLIT + 1), min(at + n - 1, at + low - part * SPLIT)
@@ -189,18 +188,18 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(doc_id[run[begins]]), pa.array(at[run[begins]] + inside[begins]), pa.array(ends - begins)], ["doc_id", "at", "n"])
 
-    parts = shown.filter("bucket is not null").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    parts = shown.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         sorted_blocks, "doc_id bigint, at bigint, n bigint")
     whole = met.filter("whole").select(
         "doc_id", F.shiftright("place", 16).alias("at"), F.expr("shiftright(place, 8) & 255").alias("n"))
-    cuts = parts.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
+    cuts = scratch.save(parts.union(whole)).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     def cut(text, cuts):
         return pd.DataFrame([without(t.encode(), c, length) for t, c in zip(text, cuts)],
                             columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = packed.join(cuts, F.col("row.doc_id") == cuts["doc_id"], "left")
+    joined = pack(docs).join(cuts, F.col("row.doc_id") == cuts["doc_id"], "left")
     return joined.withColumn("out", cut(F.coalesce("row.text", F.lit("")), "cuts")).select("row", "out.*")
 
 
