@@ -14,7 +14,12 @@ from pyspark.sql.window import Window
 from tickweave.llm.components import connected_components
 from tickweave.llm.tables import Scratch, pack
 
-BANDS, ROWS = 8, 3  # two lines with similarity 0.8 share a band with probability 0.997
+# A signature has nine minima, laid out as a square of three; its bands are the twelve straight lines of three
+# (around the edges too). Two signatures that differ in up to four places always share a band: at a similarity of
+# 0.8, over 98 of 100 pairs do.
+MINIMA = 9
+BANDS = [[3 * x + (slope * x + c) % 3 for x in range(3)] for slope in range(3) for c in range(3)]
+BANDS += [[3 * x, 3 * x + 1, 3 * x + 2] for x in range(3)]
 BLANK = "[\\\\x20\\\\x09-\\\\x0D]*"
 
 
@@ -28,15 +33,15 @@ def _hashed(encoded: str, i: str, size: int) -> str:
 
 
 def signatures(lines: DataFrame, size: int) -> DataFrame:
-    """Least hash of every line's shingles under each of BANDS * ROWS orders, by ``line_id``.
+    """Least hash of every line's shingles under each of MINIMA orders, by ``line_id``.
 
     An order is the hash combined with a constant by XOR: its least element is the hash nearest to the
     constant, which is a random shingle.
     """
-    shingled = lines.select("line_id", F.encode("line", "UTF-32").alias("bytes"), F.explode(F.expr(_shingles("line", size))).alias("i"))
-    hashed = shingled.select("line_id", F.expr(f"cast({_hashed('bytes', 'i', size)} & 2147483647L as int)").alias("h"))
-    n = BANDS * ROWS
-    orders = [(k * 0x7FFFFFFF // n) ^ (k * 7919) for k in range(n)]
+    # Encoded in a step of its own: once a line, not once a shingle.
+    encoded = lines.select("line_id", F.encode("line", "UTF-32").alias("bytes"), F.expr(_shingles("line", size)).alias("starts"))
+    hashed = encoded.select("line_id", "bytes", F.explode("starts").alias("i")).select("line_id", F.expr(f"cast({_hashed('bytes', 'i', size)} & 2147483647L as int)").alias("h"))
+    orders = [(k * 0x7FFFFFFF // MINIMA) ^ (k * 7919) for k in range(MINIMA)]
     return hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
 
 
@@ -58,7 +63,7 @@ def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: f
     first line of each bucket, which joins large groups of near-copies at linear cost. Then all pairs of a bucket
     that are still in different components are compared, so no similar pair of a bucket is missed.
     """
-    bands = [F.xxhash64(F.lit(b), *[f"s{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    bands = [F.xxhash64(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
     met = signatures(lines, size).select("line_id", F.explode(F.array(*bands)).alias("band"))
     order = Window.partitionBy("band").orderBy("line_id")
     met = met.withColumns({"before": F.lag("line_id").over(order), "after": F.lead("line_id").over(order),
