@@ -25,7 +25,8 @@ from tickweave.llm.tables import pack
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python also counts these four as white space; the split pattern doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-FRAGMENT = re.compile(r"\s*\S+|\s+")
+# Neither does a token span a place where letters or digits end, so most words come without their punctuation.
+FRAGMENT = re.compile(r"\s*[^\W_]+|\s*\S+|\s+")
 EDGE = re.compile(r"(?<=\S)(?=\s)")
 
 

@@ -8,7 +8,6 @@ is one lookup and a short count away: any id can be read without decoding those
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from tickweave.llm.bpe import FRAGMENT, SEPARATORS
+
 BLOCK = 512
 MAGIC = b"DAC1"
 
@@ -99,16 +100,10 @@ class PackedIds:
         return out
 
 
-# No token spans a place where white space follows something else. The four separators count as white
-# space here but not for the tokenizer, so texts that hold one are encoded whole.
-FRAGMENT = re.compile(r"\s*\S+|\s+")
-SEPARATORS = re.compile("[\x1c-\x1f]")
-
-
 class FragmentEncoder:
     """Byte-level tokenizer that encodes every distinct fragment of a text once."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str, remember: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
