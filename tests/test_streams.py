@@ -87,7 +87,7 @@ def test_quality_counts_count_copies_once(spark):
     root = tables_dir("odd")
     work = tempfile.mkdtemp(prefix="tickweave-qc-")
     inst = read_landed(spark, root, "instruments")
-    q = bar_streams.maintain_quality_counts(landed_stream(spark, root, "feed_bars", "feed_bars.parquet"),
+    q = bar_streams.maintain_quality_counts(landed_stream(spark, f"{root}/feed_bars.parquet", "feed_bars"),
                                             inst, work, f"{work}/ck")
     run_to_end(q)
     got = {r.series_id: (r.records, r.null_closes, r.surplus)

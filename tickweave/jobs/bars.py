@@ -15,8 +15,8 @@ from tickweave.operators.bars import (adjust_prices as scale_prices, lookback_bo
 from tickweave.operators.dedup import surplus_per_key
 from tickweave.operators.windows import series_window, log_return, rolling_mean, rolling_volatility
 from tickweave.plans import audit, curate, incremental, ingest
-from tickweave.sources.landed import distinct_deliveries, landed_path, read_feed_bars as typed_feed_bars
-from tickweave.sources.sinks import append_quality_events, write_table
+from tickweave.sources.landed import distinct_deliveries, landed_columns, read_feed_bars as typed_feed_bars
+from tickweave.sources.sinks import append_quality_events, read_quality_log, write_table
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -------------------
 
@@ -187,8 +187,7 @@ def check_empty_series(spark: SparkSession, root: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     """Schema guard on the landed feed's columns (no rows when all are present)."""
-    landed_columns = spark.read.parquet(landed_path(root, "feed_bars")).columns
-    return Q.check_required_columns(spark, landed_columns).drop("series_key")
+    return Q.check_required_columns(spark, landed_columns(spark, root, "feed_bars")).drop("series_key")
 
 
 def check_null_closes(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +253,10 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bar ingest: window, trading dates, adjusted prices, events logged, raw layer overwritten."""
     t = Tables(spark, root)
     out = folder(spark, "ingest_bars")
-    result = ingest.ingest_bars(t.feed_bars, t.instruments, AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
+    result = ingest.ingest_bars(t.feed_bars, t.instruments, AS_OF, LOOKBACK_DAYS, BUFFER_DAYS, t.columns("feed_bars"))
     append_quality_events(result.events, f"{out}/quality_log", LOGGED_AT)
-    Q.raise_if_halting(result.events)
+    # The log is this run's own, so it decides without running the checks again.
+    Q.raise_if_halting(read_quality_log(spark, f"{out}/quality_log"))
     write_table(result.raw_bars, f"{out}/raw_bars", sort_within=["series_id", "date"])
     return spark.read.parquet(f"{out}/raw_bars")
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.session import apply_job_settings, job_folder
-from tickweave.sources.landed import read_landed
+from tickweave.sources.landed import landed_columns, read_landed
 
 # Run date of the scheduled daily job and its lookback.
 AS_OF = dt.date(2026, 6, 12)
@@ -32,6 +32,10 @@ class Tables:
             raise AttributeError(name)
         return read_landed(self.spark, self.root, name)
 
+    def columns(self, name: str) -> list[str]:
+        return landed_columns(self.spark, self.root, name)
+
 
 def folder(spark: SparkSession, job: str) -> str:
-    return job_folder(spark, job)
+    """A new folder for one call's tables, so an earlier call's result stays readable."""
+    return job_folder(spark, job, fresh=True)

@@ -19,7 +19,7 @@ from tickweave.plans.report import market_report as build_report
 from tickweave.sources.landed import read_feed_bars as typed_feed_bars, type_bars
 from tickweave.sources.pages import page_table_status
 from tickweave.sources.preamble import read_preamble_tables
-from tickweave.sources.sinks import append_quality_events, write_curated, write_table
+from tickweave.sources.sinks import append_quality_events, read_quality_log, write_curated, write_table
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------
@@ -66,10 +66,13 @@ UNION ALL SELECT series_key, source, event_type, detail, disposition FROM ({bar_
 UNION ALL SELECT series_key, source, event_type, detail, disposition FROM ({bar_jobs.DUPLICATE_BARS_SQL})
 UNION ALL SELECT CAST(payload_id AS VARCHAR), source, event_type, detail, disposition
           FROM ({rate_jobs.PARSE_FAILURES_SQL})
-UNION ALL SELECT target, source, event_type, detail, disposition FROM ({rate_jobs.FETCH_FAILURES_SQL})
+UNION ALL SELECT CASE WHEN source = 'market_feed' THEN target END, source, event_type, detail, disposition FROM ({rate_jobs.FETCH_FAILURES_SQL})
 """
 
-HALTING_EVENTS_SQL = f"SELECT * FROM ({RUN_EVENTS_SQL}) WHERE disposition = 'PIPELINE_HALTED'"
+HALTING_EVENTS_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS series_key, source, event_type, detail, disposition
+FROM ({RUN_EVENTS_SQL}) WHERE disposition = 'PIPELINE_HALTED'
+"""
 
 QUALITY_EVENTS_SQL = f"""
 SELECT TIMESTAMP '2026-06-12 02:00:00' AS timestamp_utc, source, event_type, detail, disposition, series_key
@@ -281,10 +284,9 @@ def run_events(spark: SparkSession, root: str) -> DataFrame:
     typed = typed_feed_bars(t.feed_bars, t.instruments)
     start, end = lookback_bounds(AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
     requested = Q.requested_series(t.instruments, start, end)
-    landed_columns = t.feed_bars.columns
     parts = [
         Q.events_only(Q.check_empty_series(requested, bar_jobs.select_lookback(spark, root))),
-        Q.check_required_columns(spark, landed_columns),
+        Q.check_required_columns(spark, t.columns("feed_bars")),
         Q.events_only(Q.check_nulls(typed)),
         Q.events_only(Q.check_duplicates(surplus_per_key(typed, ["series_id"]))),
         Q.events_only(Q.check_parse_failures(page_table_status(t.rate_pages), t.stat_files,
@@ -303,8 +305,10 @@ def halt_on_fatal(spark: SparkSession, root: str) -> DataFrame:
     Returns the halting events (the run stops; no data table is written).
     """
     out = folder(spark, "halt_on_fatal")
-    events = run_events(spark, root)
-    append_quality_events(events, f"{out}/quality_log", LOGGED_AT)
+    append_quality_events(run_events(spark, root), f"{out}/quality_log", LOGGED_AT)
+    # The log is this run's own, so it decides without running the checks again. No halting check has a series.
+    events = read_quality_log(spark, f"{out}/quality_log").select(
+        F.lit(None).cast("string").alias("series_key"), "source", "event_type", "detail", "disposition")
     try:
         Q.raise_if_halting(events)
     except Q.PipelineHalted as halt:
@@ -327,7 +331,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     paths = refresh.RefreshPaths.under(folder(spark, "daily_refresh"))
     return refresh.daily_refresh(t.feed_bars, t.instruments, t.rate_pages, t.fetch_attempts, AS_OF, paths,
-                                 LOOKBACK_DAYS, BUFFER_DAYS, logged_at=LOGGED_AT)
+                                 LOOKBACK_DAYS, BUFFER_DAYS, logged_at=LOGGED_AT, landed_columns=t.columns("feed_bars"))
 
 
 def incremental_curate(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tickweave.jobs.common import Tables
 from tickweave.plans.incremental import current_bar_table
 from tickweave.session import job_folder
 from tickweave.sources.keyed import KeyedTable
+from tickweave.sources.landed import landed_path
 from tickweave.streaming import bars as bar_streams
 from tickweave.streaming.curate import CuratedStreams
 from tickweave.streaming.fetch import maintain_hourly_failures
@@ -25,7 +26,7 @@ def stream_ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Current bar per series and trading day, maintained from the feed read as a stream."""
     t = Tables(spark, root)
     base = _fresh(spark, "stream_ingest_bars")
-    q = bar_streams.maintain_current_bars(landed_stream(spark, root, "feed_bars", "feed_bars.parquet"),
+    q = bar_streams.maintain_current_bars(landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"),
                                           t.instruments, f"{base}/current_bars", f"{base}/checkpoint")
     run_to_end(q)
     return current_bar_table(spark, f"{base}/current_bars").read().select(*S.CURRENT_BAR_COLUMNS)
@@ -35,7 +36,7 @@ def stream_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest bar of every series, maintained from the feed read as a stream."""
     t = Tables(spark, root)
     base = _fresh(spark, "stream_latest_snapshot")
-    q = bar_streams.maintain_latest_bar(landed_stream(spark, root, "feed_bars", "feed_bars.parquet"),
+    q = bar_streams.maintain_latest_bar(landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"),
                                         t.instruments, f"{base}/latest", f"{base}/checkpoint")
     run_to_end(q)
     return KeyedTable(spark, f"{base}/latest", ["series_id"]).read().select(
@@ -46,7 +47,7 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running records, null closes and surplus deliveries per series over the streamed feed."""
     t = Tables(spark, root)
     base = _fresh(spark, "stream_quality_counts")
-    q = bar_streams.maintain_quality_counts(landed_stream(spark, root, "feed_bars", "feed_bars.parquet"),
+    q = bar_streams.maintain_quality_counts(landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"),
                                             t.instruments, base, f"{base}/checkpoint")
     run_to_end(q)
     return bar_streams.quality_counts_table(spark, base)
@@ -55,7 +56,7 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     """Hourly fetch failures by source and event type over the streamed fetch log."""
     base = _fresh(spark, "stream_fetch_failures")
-    q = maintain_hourly_failures(landed_stream(spark, root, "fetch_attempts", "fetch_attempts.parquet"),
+    q = maintain_hourly_failures(landed_stream(spark, landed_path(root, "fetch_attempts"), "fetch_attempts"),
                                  f"{base}/hourly", f"{base}/checkpoint")
     run_to_end(q)
     return KeyedTable(spark, f"{base}/hourly", ["source", "event_type", "window_start"]).read().select(
@@ -67,8 +68,8 @@ def stream_curate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = _fresh(spark, "stream_curate")
     streams = CuratedStreams(spark, base, t.instruments)
-    run_to_end(streams.start_bars(landed_stream(spark, root, "feed_bars", "feed_bars.parquet"),
+    run_to_end(streams.start_bars(landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"),
                                   f"{base}/checkpoint_bars"))
-    run_to_end(streams.start_pages(landed_stream(spark, root, "rate_pages", "rate_pages.parquet"),
+    run_to_end(streams.start_pages(landed_stream(spark, landed_path(root, "rate_pages"), "rate_pages"),
                                    f"{base}/checkpoint_pages"))
     return streams.table()

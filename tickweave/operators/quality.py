@@ -111,7 +111,9 @@ def classify_fetch_failures(attempts: DataFrame) -> DataFrame:
 
 
 def fetch_failure_events(failures: DataFrame) -> DataFrame:
-    return failures.select(F.col("target").alias("series_key"), "source", "event_type", "detail", "disposition")
+    """Failures as events; only a market fetch asks for a series."""
+    series = F.when(F.col("source") == S.SOURCE_MARKET_FEED, F.col("target"))
+    return failures.select(series.alias("series_key"), "source", "event_type", "detail", "disposition")
 
 
 def check_parse_failures(page_status: DataFrame, stat_files: DataFrame, stat_rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas as S
 from tickweave.operators.asof import AsofSide, asof_join, asof_join_many
-from tickweave.operators.dedup import dedupe_keep_last
+from tickweave.operators.dedup import dedupe_keep_last, keep_last
 from tickweave.operators.windows import with_rolling_metrics
 from tickweave.plans.rates import monthly_changes
 from tickweave.functions.dates import to_trading_date
@@ -39,10 +39,12 @@ def type_bars_dates(feed: DataFrame, instruments: DataFrame) -> DataFrame:
 def current_bars(feed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Latest arrival per series and trading date (whole row, nulls kept).
 
-    Exact copies need no separate pass: they tie on the ordering key and are
-    identical, so the keep-last aggregate absorbs them.
+    Deliveries are cut to the last one per series and session before they meet
+    the instruments, so a series that every fetch delivers reaches the join with
+    one row per session. Exact copies tie on the ordering key and are identical.
     """
-    return dedupe_keep_last(type_bars(feed, instruments)).select(*S.TYPED_BAR_COLUMNS)
+    last = keep_last(feed, ["series_id", "ts"])
+    return dedupe_keep_last(type_bars(last, instruments)).select(*S.TYPED_BAR_COLUMNS)
 
 
 def trading_calendar(bars: DataFrame, by=()) -> DataFrame:

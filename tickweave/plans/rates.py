@@ -102,19 +102,22 @@ def ingest_stat_tables(stat_files: DataFrame, code: str = TARGET_SERIES_CODE) ->
     """Monthly target-rate observations per rate, null rates kept.
 
     The date is field 1 (rows without a valid date are dropped); the rate is
-    the target column (field 2 unless the header names it elsewhere). Per
+    the column of ``code``, or field 2 in files without the 'Series ID' marker. A
+    file with the marker but not the code gives an event and no rows. Per
     (rate_id, date) the file fetched last, then the greatest file id, wins.
     """
     rows = stat_table_rows(stat_files, code)
-    idx = F.coalesce(F.col("rate_index"), F.lit(1))
-    obs = rows.select("rate_id", "fetched_at", "file_id",
+    obs = rows.filter(F.col("rate_index").isNotNull()).select("rate_id", "fetched_at", "file_id",
                       stat_date(F.get(F.col("fields"), 0)).alias("date"),
-                      coerce_numeric(F.get(F.col("fields"), idx)).alias("rate")).filter(F.col("date").isNotNull())
+                      coerce_numeric(F.get(F.col("fields"), F.col("rate_index"))).alias("rate")).filter(F.col("date").isNotNull())
     observations = keep_last(obs, ["rate_id", "date"], ["fetched_at", "file_id"]).select(*S.DECISION_COLUMNS)
     spark = stat_files.sparkSession
     empty_status = spark.createDataFrame([], "page_id bigint, url string, has_table boolean, nested_table boolean")
     parse = Q.events_only(Q.check_parse_failures(empty_status, stat_files, rows))
-    fallback = Q.stat_fallback_events(rows)
+    lacking = rows.filter(F.col("rate_index").isNull()).select("file_id", "url").distinct()
+    lacking = Q.as_events(lacking, S.SOURCE_STAT_TABLE, S.SCHEMA_CHANGE,
+                          F.concat(F.lit(f"No column {code} in "), F.col("url")), S.SERIES_SKIPPED, F.col("file_id"))
+    fallback = Q.stat_fallback_events(rows).unionByName(lacking)
     nulls = Q.events_only(Q.check_nulls(observations, col="rate", key="rate_id", source=S.SOURCE_STAT_TABLE,
                                         label="rate"))
     return StatIngest(observations, parse.unionByName(fallback).unionByName(nulls))

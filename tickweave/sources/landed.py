@@ -14,27 +14,17 @@ def landed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose size grows with the data; their scans are spread over the cluster when they arrive in few splits.
-GROWING_TABLES = ("feed_bars", "fetch_attempts", "rate_pages", "stat_files")
-
-
-def spread_scan(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster can run at once.
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a landed table by name with its declared schema (columns bound by name).
 
-    A table landed as one large Parquet row group is read by a single task,
-    and everything before the first shuffle would run there. Only then are
-    the rows redistributed round-robin; a scan that already has enough splits
-    (many files or row groups, as at scale) is left untouched, so no shuffle
-    is added where the scan is parallel already.
+    A column that the files lack reads as null; ``landed_columns`` tells which they have.
     """
-    target = min_splits or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return spark.read.schema(schemas.LANDED[name]).parquet(landed_path(root, name))
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landed table by name with its declared schema (columns bound by name)."""
-    df = spark.read.schema(schemas.LANDED[name]).parquet(landed_path(root, name))
-    return spread_scan(df) if name in GROWING_TABLES else df
+def landed_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Columns that the files of a landed table really have."""
+    return spark.read.parquet(landed_path(root, name)).columns
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:

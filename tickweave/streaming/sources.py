@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave import schemas
 
 
-def landed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landed table with its declared schema.
+def landed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landed table with its declared schema.
 
-    ``folder`` holds the table's files; ``file_glob`` selects them when other
-    tables share the folder (for example ``feed_bars*.parquet``).
+    ``path`` is the table's folder, to which files are added, or its only file.
     """
     reader = spark.readStream.schema(schemas.LANDED[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Written as a pattern: a plain path would have to be a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_end(query) -> None:
