@@ -20,7 +20,7 @@ SIGNALS = {
     "symbol_share": ("try_divide(n_symbols, word_chars)", 0.03),
     "mark_share": ("try_divide(n_marks, word_chars)", 0.03),
     "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.2),
-    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.1),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.2),
 }
 
 
