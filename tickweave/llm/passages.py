@@ -126,10 +126,10 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     buckets = runs.filter("not again").groupBy("bucket").agg(
         F.min("content").alias("low"), F.max("content").alias("high"), F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
     buckets = buckets.filter("n > 1").select("bucket", "first_doc", "n", F.expr("low < high").alias("mixed"))
-    met = scratch.save(runs.join(buckets, "bucket", "left").filter("again or (n > 1 and (mixed or doc_id > first_doc))"))
+    saved = scratch.save(runs.join(buckets, "bucket", "left").filter("again or (n > 1 and (mixed or doc_id > first_doc))"))
     # In mixed buckets, the first document of each text.
-    firsts = met.filter("mixed and not again").groupBy("bucket", "content").agg(F.min("doc_id").alias("first_of_text"))
-    met = met.join(firsts, ["bucket", "content"], "left")
+    firsts = saved.filter("mixed and not again").groupBy("bucket", "content").agg(F.min("doc_id").alias("first_of_text"))
+    met = saved.join(firsts, ["bucket", "content"], "left")
     # Whole runs that stand earlier, and first ones in buckets that hold others too.
     met = met.withColumn("whole", F.expr("again or doc_id > if(mixed, first_of_text, first_doc)")).filter("whole or mixed")
     by_doc = met.filter("not whole").groupBy("doc_id").agg(F.collect_set(F.struct(
@@ -192,7 +192,9 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         sorted_blocks, "doc_id bigint, at bigint, n bigint")
     whole = met.filter("whole").select(
         "doc_id", F.shiftright("place", 16).alias("at"), F.expr("shiftright(place, 8) & 255").alias("n"))
-    cuts = scratch.save(parts.union(whole)).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
+    found = scratch.save(parts.union(whole))
+    scratch.drop(saved)
+    cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     def cut(text, cuts):
