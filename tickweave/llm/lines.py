@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickweave.llm.components import connected_components
 from tickweave.llm.tables import Scratch, pack
@@ -20,6 +19,7 @@ from tickweave.llm.tables import Scratch, pack
 MINIMA = 9
 BANDS = [[3 * x + (slope * x + c) % 3 for x in range(3)] for slope in range(3) for c in range(3)]
 BANDS += [[3 * x, 3 * x + 1, 3 * x + 2] for x in range(3)]
+WORDS = 16  # of 64 parities each; a power of two
 BLANK = "[\\\\x20\\\\x09-\\\\x0D]*"
 
 
@@ -45,45 +45,80 @@ def signatures(lines: DataFrame, size: int) -> DataFrame:
     return hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+def shingle_sets(lines: DataFrame, size: int) -> DataFrame:
+    """The different shingles of every line as hashes (``shingles``), by ``line_id``."""
+    # An array of one gives the encoded line a name, so that it is encoded once and not for every shingle.
+    return lines.select("line_id", F.expr(
+        f"transform(array(encode(line, 'UTF-32')), bytes -> array_distinct(transform({_shingles('line', size)}, "
+        f"i -> {_hashed('bytes', 'i', size)})))[0]").alias("shingles"))
+
+
+def parities(sets: DataFrame) -> DataFrame:
+    """By ``line_id``, the number of shingles (``n``) and for each of 64 * WORDS classes whether it holds an odd number.
+
+    Two lines differ in at least as many shingles as there are classes whose parity differs.
+    """
+    found = sets.select("line_id", F.explode("shingles").alias("h"))
+    words = [F.expr(f"bit_xor(if(h & {WORDS - 1} = {w}, shiftleft(1L, cast(shiftright(h, 32) & 63 as int)), 0L))").alias(f"w{w}") for w in range(WORDS)]
+    return found.groupBy("line_id").agg(F.count("*").alias("n"), *words).select(
+        "line_id", "n", F.array(*[f"w{w}" for w in range(WORDS)]).alias("odd"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of line ids (``a``, ``b``) whose sets of shingles have at least this Jaccard similarity."""
-    sets = texts.select("line_id", F.expr(
-        f"array_distinct(transform({_shingles('line', size)}, i -> {_hashed('bytes', 'i', size)}))").alias("set"))
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    # Sets whose sizes differ too much can't be similar, so only the others are intersected.
-    both = both.filter(F.expr(f"least(size(set_a), size(set_b)) >= {similarity} * greatest(size(set_a), size(set_b))"))
-    both = both.withColumn("common", F.expr("size(array_intersect(set_a, set_b))"))
-    return both.filter(F.expr(f"common >= {similarity} * (size(set_a) + size(set_b) - common)")).select("a", "b")
+    both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # common / (total - common) >= similarity, written so that the sets are intersected once.
+    return both.filter(F.expr(f"size(array_intersect(set_a, set_b)) * {1 + similarity} >= "
+                              f"(size(set_a) + size(set_b)) * {similarity} - 1e-9")).select("a", "b")
+
+
+def _ordered(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: float) -> DataFrame:
     """Component of every line that resembles a different one, as (``node``, ``component``).
 
-    Lines meet in the buckets of their signature bands. First every line is compared with its neighbour and the
-    first line of each bucket, which joins large groups of near-copies at linear cost. Then all pairs of a bucket
-    that are still in different components are compared, so no similar pair of a bucket is missed.
+    Lines meet in the buckets of their signature bands. First every line is compared with the hub of each of its
+    buckets: the line that meets most others over all bands, which in a group of near-copies is one with few
+    changes. Pairs of a bucket that are still in different components are then compared by the parities of their
+    shingles, which rule out most of them and never a similar pair. Of those left, each line's closest is tried
+    before the rest, as it mostly joins their components. So every similar pair of a bucket ends in one component.
     """
     bands = [F.xxhash64(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
-    met = signatures(lines, size).select("line_id", F.explode(F.array(*bands)).alias("band"))
-    order = Window.partitionBy("band").orderBy("line_id")
-    met = met.withColumns({"before": F.lag("line_id").over(order), "after": F.lead("line_id").over(order),
-                           "first": F.first("line_id").over(order)})
-    met = scratch.save(met.filter("before is not null or after is not null").drop("after"))
-    wanted = met.select("line_id").distinct()
-    texts = scratch.save(lines.join(wanted, "line_id").dropDuplicates(["line_id"]).select(
-        "line_id", "line", F.encode("line", "UTF-32").alias("bytes")))
-    near = met.filter("before is not null").select(F.explode(F.array("before", "first")).alias("a"), F.col("line_id").alias("b"))
-    links = scratch.save(similar_pairs(near.distinct(), texts, size, similarity))
-    joined = connected_components(links, scratch)
-    placed = met.join(joined, met["line_id"] == joined["node"], "left").select(
-        "band", "line_id", F.coalesce("component", "line_id").alias("part"))
+    met = scratch.save(signatures(lines, size)).select("line_id", F.explode(F.array(*bands)).alias("band"))
+    met = scratch.save(met.join(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
+    crowds = scratch.save(met.groupBy("line_id").agg(F.sum("n").alias("crowd")))
+    wanted = lines.select("line_id", "line").join(crowds, "line_id", "left_semi").dropDuplicates(["line_id"])
+    sets = scratch.save(shingle_sets(wanted, size))
+
+    hubs = met.join(crowds, "line_id").groupBy("band").agg(F.max(F.struct("crowd", "line_id")).alias("hub"))
+    near = met.join(hubs, "band").filter("line_id <> hub.line_id").select(*_ordered("line_id", "hub.line_id")).distinct()
+    links = scratch.save(similar_pairs(near, sets, similarity))
+    placed = scratch.save(_in_components(met.select("band", "line_id"), "line_id", connected_components(links, scratch)))
+
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    placed = placed.join(mixed.select("band"), "band")
-    other = placed.toDF("band", "other_id", "other_part")
-    apart = placed.join(other, "band").filter("part < other_part").select(
-        F.least("line_id", "other_id").alias("a"), F.greatest("line_id", "other_id").alias("b"))
-    more = similar_pairs(apart.distinct().join(near.distinct(), ["a", "b"], "left_anti"), texts, size, similarity)
-    return connected_components(links.union(more), scratch)
+    placed = scratch.save(placed.join(mixed.select("band"), "band").join(parities(sets), "line_id"))
+    differing = " + ".join(f"bit_count(x.odd[{w}] ^ y.odd[{w}])" for w in range(WORDS))
+    # A similarity of s lets (1 - s) / (1 + s) of both sets' shingles differ.
+    most = f"(x.n + y.n) * {(1 - similarity) / (1 + similarity) + 1e-9}"
+    apart = placed.alias("x").join(placed.alias("y"), F.expr(f"x.band = y.band and x.part < y.part and {differing} <= {most}"))
+    apart = scratch.save(apart.select(*_ordered("x.line_id", "y.line_id"), F.expr(
+        "aggregate(zip_with(x.odd, y.odd, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)").alias("differing")).distinct())
+
+    ends = apart.select("a", "b", "differing").union(apart.select("b", "a", "differing"))
+    closest = ends.groupBy("a").agg(F.min(F.struct("differing", "b")).alias("to")).select(*_ordered("a", "to.b")).distinct()
+    links = scratch.save(links.union(similar_pairs(closest, sets, similarity)))
+    joined = connected_components(links, scratch)
+    rest = _in_components(_in_components(apart, "a", joined).withColumnRenamed("part", "part_a"), "b", joined)
+    rest = rest.filter("part_a <> part").join(closest, ["a", "b"], "left_anti")
+    return connected_components(links.union(similar_pairs(rest, sets, similarity)), scratch)
+
+
+def _in_components(df: DataFrame, line: str, components: DataFrame) -> DataFrame:
+    """``df`` with the component of a line as ``part``; a line without links is its own."""
+    return df.join(components, df[line] == components["node"], "left").select(
+        *[df[c] for c in df.columns], F.coalesce("component", df[line]).alias("part"))
 
 
 def drop_repeated_lines(docs: DataFrame, shingle: int = 8, similarity: float = 0.8) -> DataFrame:
