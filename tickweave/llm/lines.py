@@ -20,6 +20,7 @@ MINIMA = 9
 BANDS = [[3 * x + (slope * x + c) % 3 for x in range(3)] for slope in range(3) for c in range(3)]
 BANDS += [[3 * x, 3 * x + 1, 3 * x + 2] for x in range(3)]
 WORDS = 16  # of 64 parities each; a power of two
+HUBS = (8, 32)  # by pass
 BLANK = "[\\\\x20\\\\x09-\\\\x0D]*"
 
 
@@ -45,80 +46,96 @@ def signatures(lines: DataFrame, size: int) -> DataFrame:
     return hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
 
 
-def shingle_sets(lines: DataFrame, size: int) -> DataFrame:
-    """The different shingles of every line as hashes (``shingles``), by ``line_id``."""
+def shingle_hashes(line: str, size: int) -> str:
+    """SQL array of the hashes of a line's shingles."""
     # An array of one gives the encoded line a name, so that it is encoded once and not for every shingle.
-    return lines.select("line_id", F.expr(
-        f"transform(array(encode(line, 'UTF-32')), bytes -> array_distinct(transform({_shingles('line', size)}, "
-        f"i -> {_hashed('bytes', 'i', size)})))[0]").alias("shingles"))
+    return (f"transform(array(encode({line}, 'UTF-32')), bytes -> transform({_shingles(line, size)}, "
+            f"i -> {_hashed('bytes', 'i', size)}))[0]")
 
 
-def parities(sets: DataFrame) -> DataFrame:
-    """By ``line_id``, the number of shingles (``n``) and for each of 64 * WORDS classes whether it holds an odd number.
+def parities(lines: DataFrame, size: int) -> DataFrame:
+    """By ``line_id``, the number of different shingles (``n``) and which of 64 * WORDS classes hold an odd number.
 
     Two lines differ in at least as many shingles as there are classes whose parity differs.
     """
-    found = sets.select("line_id", F.explode("shingles").alias("h"))
+    found = lines.select("line_id", F.explode(F.expr(f"array_distinct({shingle_hashes('line', size)})")).alias("h"))
     words = [F.expr(f"bit_xor(if(h & {WORDS - 1} = {w}, shiftleft(1L, cast(shiftright(h, 32) & 63 as int)), 0L))").alias(f"w{w}") for w in range(WORDS)]
     return found.groupBy("line_id").agg(F.count("*").alias("n"), *words).select(
         "line_id", "n", F.array(*[f"w{w}" for w in range(WORDS)]).alias("odd"))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of line ids (``a``, ``b``) whose sets of shingles have at least this Jaccard similarity."""
-    both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    # common / (total - common) >= similarity, written so that the sets are intersected once.
-    return both.filter(F.expr(f"size(array_intersect(set_a, set_b)) * {1 + similarity} >= "
-                              f"(size(set_a) + size(set_b)) * {similarity} - 1e-9")).select("a", "b")
+def _may_resemble(x: str, y: str, similarity: float) -> str:
+    """SQL condition on two rows of ``parities`` that every pair of this similarity meets, and few others."""
+    differing = " + ".join(f"bit_count({x}.odd[{w}] ^ {y}.odd[{w}])" for w in range(WORDS))
+    # A similarity of s lets (1 - s) / (1 + s) of both sets' shingles differ.
+    return f"{differing} <= ({x}.n + {y}.n) * {(1 - similarity) / (1 + similarity) + 1e-9}"
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of line ids (``a``, ``b``) whose sets of shingles have at least this Jaccard similarity.
+
+    ``n`` of a pair is the size of both sets together.
+    """
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # common / (n - common) >= similarity, written so that the sets are intersected once.
+    common = f"size(array_intersect({shingle_hashes('line_a', size)}, {shingle_hashes('line_b', size)}))"
+    return both.filter(F.expr(f"{common} * {1 + similarity} >= n * {similarity} - 1e-9")).select("a", "b")
 
 
 def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _hub_pairs(placed: DataFrame, odd: DataFrame, hubs: int, similarity: float) -> DataFrame:
+    """Pairs that may be similar, at most two for every line: the line with some hubs of its buckets.
+
+    Hubs are picked at random, but alike in overlapping buckets. Lines of the lowest part of a bucket, mostly its
+    largest, wait for the others to find them.
+    """
+    # XOR with a constant puts the ids, which are hashes, into another random order.
+    orders = {f"h{k}": (hubs + k) * 0x1D872B41C3F9A065 & 0x7FFFFFFFFFFFFFFF for k in range(hubs)}
+    low = placed.groupBy("band").agg(F.min("part").alias("low"), *[
+        F.min(F.col("line_id").bitwiseXOR(F.lit(m))).alias(h) for h, m in orders.items()])
+    low = low.select("band", "low", F.array_distinct(F.array(*[
+        F.col(h).bitwiseXOR(F.lit(m)) for h, m in orders.items()])).alias("hubs"))
+    near = placed.join(low, "band").filter("part > low").select("line_id", F.explode("hubs").alias("hub"))
+    near = near.filter("line_id <> hub").distinct().join(odd.alias("x"), "line_id").join(odd.alias("y"), F.col("hub") == F.col("y.line_id"))
+    hub = F.struct("hub", F.expr("x.n + y.n").alias("n"))
+    near = near.filter(F.expr(_may_resemble("x", "y", similarity))).groupBy("x.line_id").agg(F.array(F.min(hub), F.max(hub)).alias("ends"))
+    return near.select("line_id", F.explode("ends").alias("to")).select(*_ordered("line_id", "to.hub"), "to.n").distinct()
+
+
 def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: float) -> DataFrame:
     """Component of every line that resembles a different one, as (``node``, ``component``).
 
-    Lines meet in the buckets of their signature bands. First every line is compared with the hub of each of its
-    buckets: the line that meets most others over all bands, which in a group of near-copies is one with few
-    changes. Pairs of a bucket that are still in different components are then compared by the parities of their
-    shingles, which rule out most of them and never a similar pair. Of those left, each line's closest is tried
-    before the rest, as it mostly joins their components. So every similar pair of a bucket ends in one component.
+    Lines meet in the buckets of their signature bands. In two passes, lines are compared with a few hubs of their
+    buckets, which makes most of a large group one component through a number of comparisons that grows with its
+    lines, not their pairs. Then all pairs of a bucket that are still in different components are compared, by the
+    parities of their shingles first, which never rule out a similar pair. So every similar pair of a bucket ends in
+    one component.
     """
     bands = [F.xxhash64(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
     met = scratch.save(signatures(lines, size)).select("line_id", F.explode(F.array(*bands)).alias("band"))
-    met = scratch.save(met.join(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
-    crowds = scratch.save(met.groupBy("line_id").agg(F.sum("n").alias("crowd")))
-    wanted = lines.select("line_id", "line").join(crowds, "line_id", "left_semi").dropDuplicates(["line_id"])
-    sets = scratch.save(shingle_sets(wanted, size))
-
-    hubs = met.join(crowds, "line_id").groupBy("band").agg(F.max(F.struct("crowd", "line_id")).alias("hub"))
-    near = met.join(hubs, "band").filter("line_id <> hub.line_id").select(*_ordered("line_id", "hub.line_id")).distinct()
-    links = scratch.save(similar_pairs(near, sets, similarity))
-    placed = scratch.save(_in_components(met.select("band", "line_id"), "line_id", connected_components(links, scratch)))
-
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    placed = scratch.save(placed.join(mixed.select("band"), "band").join(parities(sets), "line_id"))
-    differing = " + ".join(f"bit_count(x.odd[{w}] ^ y.odd[{w}])" for w in range(WORDS))
-    # A similarity of s lets (1 - s) / (1 + s) of both sets' shingles differ.
-    most = f"(x.n + y.n) * {(1 - similarity) / (1 + similarity) + 1e-9}"
-    apart = placed.alias("x").join(placed.alias("y"), F.expr(f"x.band = y.band and x.part < y.part and {differing} <= {most}"))
-    apart = scratch.save(apart.select(*_ordered("x.line_id", "y.line_id"), F.expr(
-        "aggregate(zip_with(x.odd, y.odd, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)").alias("differing")).distinct())
-
-    ends = apart.select("a", "b", "differing").union(apart.select("b", "a", "differing"))
-    closest = ends.groupBy("a").agg(F.min(F.struct("differing", "b")).alias("to")).select(*_ordered("a", "to.b")).distinct()
-    links = scratch.save(links.union(similar_pairs(closest, sets, similarity)))
-    joined = connected_components(links, scratch)
-    rest = _in_components(_in_components(apart, "a", joined).withColumnRenamed("part", "part_a"), "b", joined)
-    rest = rest.filter("part_a <> part").join(closest, ["a", "b"], "left_anti")
-    return connected_components(links.union(similar_pairs(rest, sets, similarity)), scratch)
-
-
-def _in_components(df: DataFrame, line: str, components: DataFrame) -> DataFrame:
-    """``df`` with the component of a line as ``part``; a line without links is its own."""
-    return df.join(components, df[line] == components["node"], "left").select(
-        *[df[c] for c in df.columns], F.coalesce("component", df[line]).alias("part"))
+    met = scratch.save(met.join(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"), "band"))
+    wanted = lines.select("line_id", "line").join(met.select("line_id").distinct(), "line_id", "left_semi")
+    texts = scratch.save(wanted.dropDuplicates(["line_id"]))
+    odd = scratch.save(parities(texts, size))
+
+    placed, links = met.withColumn("part", F.col("line_id")), None
+    for hubs in HUBS:
+        found = similar_pairs(_hub_pairs(placed, odd, hubs, similarity), texts, size, similarity)
+        links = scratch.save(links.union(found) if links else found)
+        joined = connected_components(links, scratch)
+        placed = met.join(joined, F.col("line_id") == F.col("node"), "left").select(
+            "band", "line_id", F.coalesce("component", "line_id").alias("part"))
+        mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+        placed = scratch.save(placed.join(mixed.select("band"), "band"))
+
+    placed = placed.join(odd, "line_id")
+    apart = placed.alias("x").join(placed.alias("y"), F.expr(
+        f"x.band = y.band and x.part < y.part and {_may_resemble('x', 'y', similarity)}"))
+    apart = apart.select(*_ordered("x.line_id", "y.line_id"), F.expr("x.n + y.n").alias("n")).distinct()
+    return connected_components(links.union(similar_pairs(apart, texts, size, similarity)), scratch)
 
 
 def drop_repeated_lines(docs: DataFrame, shingle: int = 8, similarity: float = 0.8) -> DataFrame:
