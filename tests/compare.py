@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDED_TABLES = ("feed_bars", "instruments", "fetch_attempts", "rate_pages", "stat_files")
+LANDED_TABLES = ("feed_bars", "instruments", "fetch_attempts", "rate_pages", "stat_files", "exchange_holidays")
 
 
 def duckdb_answer(sql: str, folder: str) -> pd.DataFrame:

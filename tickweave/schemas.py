@@ -22,6 +22,7 @@ FETCH_ATTEMPTS = _schema(("attempt_id", L), ("source", S), ("source_kind", S), (
                          ("error_text", S), ("rows_returned", I))
 RATE_PAGES = _schema(("page_id", L), ("rate_id", S), ("url", S), ("fetched_at", TS), ("html", S))
 STAT_FILES = _schema(("file_id", L), ("rate_id", S), ("url", S), ("fetched_at", TS), ("content", S))
+EXCHANGE_HOLIDAYS = _schema(("holiday_id", L), ("exchange", S), ("date", DT), ("name", S), ("session", S))
 
 LANDED = {
     "feed_bars": FEED_BARS,
@@ -29,6 +30,7 @@ LANDED = {
     "fetch_attempts": FETCH_ATTEMPTS,
     "rate_pages": RATE_PAGES,
     "stat_files": STAT_FILES,
+    "exchange_holidays": EXCHANGE_HOLIDAYS,
 }
 
 # ---- typed layers ---------------------------------------------------------------------
@@ -67,6 +69,7 @@ EMPTY_RESPONSE = "EMPTY_RESPONSE"
 SCHEMA_CHANGE = "SCHEMA_CHANGE"
 NULL_VALUES = "NULL_VALUES"
 DUPLICATE_INDEX = "DUPLICATE_INDEX"
+INCOMPLETE_SERIES = "INCOMPLETE_SERIES"
 
 # Dispositions.
 PIPELINE_HALTED = "PIPELINE_HALTED"
