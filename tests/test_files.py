@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
 from tickweave.jobs import curated
@@ -36,13 +38,28 @@ def _write(text, name):
 def test_bars_bind_by_name_and_keep_arrival_order(spark):
     bars = read_bars_csv(spark, _write(BARS_CSV, "bars.csv"), series_id="IDX", rate_id="R")
     rows = bars.orderBy("ingest_seq").collect()
-    assert [r.ingest_seq for r in rows] == [1, 2, 3, 4]
+    assert [r.date.day for r in rows] == [4, 5, 5, 6] and rows[1].volume == 1100
     assert rows[0].open == 8860.0 and rows[0].close == 8901.2001953125
     assert rows[3].close is None and rows[3].volume is None
     last = {r.date: r.close for r in keep_last(bars, ["series_id", "date"], ["ingest_seq"]).collect()}
     assert last[dt.date(2026, 3, 5)] == 8941.0 and len(last) == 3
 
 
+def test_newer_file_wins(spark):
+    folder = _write(BARS_CSV, "b.csv")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:  # made up: a later download under an earlier name
+        fh.write("date,Volume,Open,High,Low,Close\n2026-03-05,7,1.0,2.0,0.5,20.0\n")
+    os.utime(os.path.join(folder, "b.csv"), (1_700_000_000, 1_700_000_000))
+    last = keep_last(read_bars_csv(spark, folder + "/b.csv", "IDX").union(read_bars_csv(spark, folder + "/a.csv", "IDX")),
+                     ["series_id", "date"], ["ingest_seq"])
+    assert {r.date.day: r.close for r in last.collect()} == {4: 8901.2001953125, 5: 20.0, 6: None}
+
+
+def test_missing_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="volume"):
+        read_bars_csv(spark, _write("date,Open,High,Low,Close\n2026-03-05,1,1,1,1\n", "bars.csv"))
+
+
 def test_rates_csv_and_valid_split(spark):
     r = read_rates_csv(spark, _write(RATES_CSV, "rates.csv"), rate_id="R")
     valid, rejects = split_valid(r, ["date", "rate"])
