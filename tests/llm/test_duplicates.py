@@ -60,6 +60,13 @@ def test_simhash_components_equal_all_pairs(spark):
     assert simhash.group_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, prose(4, 60)), (5, prose(5, 60)), (5, prose(6, 60))]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(kept, key=str) == sorted({rows[i] for i in (0, 3, 5, 7, 8, 9)}, key=str)
+
+
 def test_small_passes_meet_alike():
     rnd = np.random.default_rng(5)
     prints = rnd.integers(0, 2**63, 40).astype(np.uint64)

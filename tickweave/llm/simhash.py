@@ -100,27 +100,9 @@ def meet(prints: np.ndarray, place: int, ball: Ball, distance: int, at_once: int
     return prints[child].view(np.int64), prints[label[child]].view(np.int64)
 
 
-def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, groups: int = 12) -> DataFrame:
-    """Give every document its fingerprint and the component of near-duplicates it belongs to.
-
-    Fingerprints link if at most ``distance`` (an even number) of 64 bits differ. Every fingerprint emits all
-    variants within half that distance, so two that link always share one. Returns ``row`` (the columns of
-    ``docs``), ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable.
-
-    Texts with fewer words than a shingle count as one shingle; null, empty and blank texts have fingerprint
-    zero and link like any other. Exact copies are one fingerprint, so large groups of copies cost nothing
-    more. Null ids are never the smallest unless a component has no other. For corpora beyond some billion
-    fingerprints raise ``groups``: more and smaller meeting places.
-    """
-    scratch = Scratch(docs.sparkSession, "simhash")
+def _components(packed: DataFrame, scratch: Scratch, distance: int, groups: int) -> DataFrame:
+    """Component and its smallest ``doc_id`` of every fingerprint, as (``print``, ``component``, ``component_id``)."""
     ball = Ball(distance // 2, groups)
-
-    @F.pandas_udf("bigint")
-    def printed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
-
-    packed = pack(docs)
-    packed = scratch.save(packed.withColumn("print", printed(F.coalesce("row.text", F.lit("")))))
     prints = packed.groupBy("print").agg(F.min("row.doc_id").alias("first_id"))
 
     def send(batches):
@@ -144,12 +126,47 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
     grouped = prints.join(labels, prints["print"] == labels["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    grouped = grouped.join(least, "component").select("print", "component_id")
+    return grouped.join(least, "component").select("print", "component", "component_id")
+
+
+def _printed(docs: DataFrame, scratch: Scratch, shingle: int) -> DataFrame:
+    """Write the documents as ``row`` with their fingerprint (``print``) and a number of their own (``at``)."""
+    @F.pandas_udf("bigint")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
+
+    packed = pack(docs).withColumn("print", printed(F.coalesce("row.text", F.lit(""))))
+    return scratch.save(packed.withColumn("at", F.monotonically_increasing_id()))
+
+
+def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, groups: int = 12) -> DataFrame:
+    """Give every document its fingerprint and the component of near-duplicates it belongs to.
+
+    Fingerprints link if at most ``distance`` (an even number) of 64 bits differ. Every fingerprint emits all
+    variants within half that distance, so two that link always share one. Returns ``row`` (the columns of
+    ``docs``), ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable.
+
+    Texts with fewer words than a shingle count as one shingle; null, empty and blank texts have fingerprint
+    zero and link like any other. Exact copies are one fingerprint, so large groups of copies cost nothing
+    more. Null ids are never the smallest unless a component has no other. For corpora beyond some billion
+    fingerprints raise ``groups``: more and smaller meeting places.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash")
+    packed = _printed(docs, scratch, shingle)
+    grouped = _components(packed, scratch, distance, groups)
     return packed.join(grouped, "print").select(
         "row", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents without near-duplicates of an earlier one: the smallest ``doc_id`` of each group stays."""
-    grouped = group_near_duplicates(docs)
-    return grouped.filter(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).select("row.*")
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, groups: int = 12) -> DataFrame:
+    """Exactly one document of every group of near-duplicates: one with the smallest ``doc_id``.
+
+    Of rows that share this id, and of groups without any id, the first row as read stays.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash")
+    packed = _printed(docs, scratch, shingle)
+    grouped = packed.select("at", "print", F.col("row.doc_id").alias("doc_id")).join(
+        _components(packed, scratch, distance, groups), "print")
+    # Chosen by number, so that texts are shuffled once at most.
+    first = grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("at").alias("at"))
+    return packed.join(first, "at", "left_semi").select("row.*")
