@@ -95,7 +95,18 @@ def test_private_data_equals_the_plain_search(spark):
         assert set(filter(None, got[i].base.split(","))) <= set(got[i].spans.split(","))
     more = {i: set(got[i].spans.split(",")) - set(got[i].base.split(",")) for i in got}
     n = len(ODD_TEXTS)
-    assert more[n + 4] == {"card:8:23"} and more[n + 5] == {"iban:5:32"} and more[n + 6] == {"phone:6:18"}
+    assert more[n + 4] == {"card:8:23", "card:28:43"} and more[n + 5] == {"iban:5:32"} and more[n + 6] == {"phone:6:18"}
+
+
+def test_numbers_beside_others_are_found(spark):
+    # All numbers are made up for the test.
+    texts = {"call 555-010-1234, 555-010-5678": "phone:5:17,phone:19:31",
+             "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "iban:0:27",
+             "🎉 NO12 3456 789 DE89 3704 0044 0532 0130 00 1234, GB82 WEST 1234 5698 7654 32 EUR": "iban:16:43,iban:50:77",
+             "DE89 3704 0044 0532 0130 0": "", "call " + "z" * 30 + " 555-010-1234 " + "z" * 30 + " 555-010-5678": "phone:36:48"}
+    rows = private_data.find_private_data(frame(spark, texts)).selectExpr(
+        "row.text", f"{private_data.joined_spans('spans')} as spans").collect()
+    assert dict(rows) == texts
 
 
 def plain_counts(text):

@@ -14,7 +14,17 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 # A whole chain of digits with single spaces or dashes between them.
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){%s}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+# Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+# Looks ahead only, so that a candidate that fails its checksum hides no other that starts inside it.
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=((?:%s)(?![A-Za-z0-9])))" % "|".join(
+    r"(?:%s)[0-9]{2}(?:\x20?[A-Z0-9]){%d}" % (countries, n - 4) for n, countries in IBAN_LENGTHS.items())
 LOCAL_PHONE = r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 
 DIGITS = "regexp_replace(x.text, '[^0-9]', '')"
@@ -48,19 +58,25 @@ def _sql(pattern: str) -> str:
 
 
 def _matches(text: str, holds: str, pattern: str) -> str:
-    """SQL for all matches as structs of start, end, text and the words around; offsets count code points."""
-    found = f"regexp_extract_all({text}, {_sql(pattern)}, 0)"
+    """SQL array of all matches of a pattern, or of its group if it looks ahead only."""
+    found = f"regexp_extract_all({text}, {_sql(pattern)}, {int(pattern == IBAN)})"
     return f"if(contains({text}, '{holds}'), {found}, cast(array() as array<string>))"
 
 
 def _placed(text: str, hits: str, pattern: str) -> str:
+    """SQL for the matches as structs of start, end, text and the words before; offsets count code points."""
     empty = "cast(array() as array<struct<start:int,end:int,text:string,near:string>>)"
+    # A match that looks ahead only is part of the gap after it. The blank in front gives one at the very start a gap too.
+    ahead = pattern == IBAN
+    text, at, passed = (f"concat(' ', {text})", -1, "''") if ahead else (text, 0, "x.text")
     return f"""if(size({hits}) = 0, {empty}, aggregate(
         zip_with({hits}, split({text}, {_sql(pattern)}, -1), (hit, gap) -> struct(
-            char_length(gap) as gap, char_length(hit) as n, hit as text, lower(right(gap, {NEAR})) as near)),
-        struct(0 as at, {empty} as found),
-        (a, x) -> if(x.text is null, a, struct(a.at + x.gap + x.n as at, concat(a.found, array(struct(
-            a.at + x.gap as start, a.at + x.gap + x.n as end, x.text as text, x.near as near))) as found)),
+            char_length(gap) as gap, char_length(hit) as n, hit as text, right(gap, {NEAR}) as near)),
+        struct({at} as at, '' as near, {empty} as found),
+        (a, x) -> if(x.text is null, a, struct(
+            a.at + x.gap + {0 if ahead else 'x.n'} as at, right(concat(a.near, x.near, {passed}), {NEAR}) as near,
+            concat(a.found, array(struct(a.at + x.gap as start, a.at + x.gap + x.n as end, x.text as text,
+                lower(right(concat(a.near, x.near), {NEAR})) as near))) as found)),
         a -> a.found))"""
 
 
@@ -69,7 +85,7 @@ def find_private_data(docs: DataFrame, least_score: float = 0.8) -> DataFrame:
 
     ``base`` holds confirmed emails, IPv4 addresses, payment cards of 16 to 19 digits and phone numbers
     with a country code. ``spans`` has these and more: shorter cards, local phone numbers and IBANs whose
-    score reaches ``least_score``; a word such as "card" or "call" shortly before adds 0.4. Both are arrays
+    score reaches ``least_score``; a word such as "card" or "call" in the 40 characters before adds 0.4. Both are arrays
     of (kind as index in KINDS, start, end, score), sorted; offsets count code points, the end excluded.
     A null text counts as empty. Repeated rows and null ids are searched like any other; columns of
     ``docs`` stay inside ``row``. Added spans never overlap a base span.
