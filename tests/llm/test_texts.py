@@ -157,6 +157,23 @@ def test_large_poisson_rates_have_their_mean(spark):
         assert np.isclose(((np.arange(len(r.steps)) + r["first"]) * np.diff(steps)).sum(), r.rate, atol=1e-6)
 
 
+def test_licenses_are_told_apart():
+    index = licenses.LicenseIndex(licenses.all_templates())
+    for notice, license_id in {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "Released under the GPLv3.": "GPL-3.0",
+        "under the terms of the GNU Lesser General Public License version 2.1": "LGPL-2.1", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "distributed under the GNU Affero General Public License v3.0": "AGPL-3.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Released under the ISC License.": "ISC", "Licensed under the BSD 2-Clause License": "BSD-2-Clause", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "licensed under the GNU General Public License": "GPL",
+        licenses.TEMPLATES["GPL-3.0"][1].replace("version 3", "version 2"): "GPL-2.0",
+    }.items():
+        assert [x[0] for x in index.find(f"Some words before. {notice} And some after.", 0.8)] == [license_id], notice
+    for file in licenses.resources.files("tickweave.llm").joinpath("license_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        best = max(index.find(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}", 0.8), key=lambda x: x[3] - x[2])
+        assert (best[0] + ".txt", best[1]) == (file.name, 1), best
+
+
 def test_licenses_are_found_with_their_spans(spark):
     notice = licenses.TEMPLATES["GPL-3.0"][1]
     texts = [*ODD_TEXTS, f"🎉 {prose(1, 50)}\n{notice}\n{prose(2, 50)}", "Released under the MIT license", "released the version of a license",
