@@ -128,6 +128,18 @@ def test_passages_equal_the_plain_cut(spark, monkeypatch):
     assert passages.cut_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_crowded_buckets_are_never_gathered(spark, monkeypatch):
+    def gathered(text, at, length):
+        raise AssertionError("windows of a crowded bucket met in one task")
+
+    shared = prose(90, 40)
+    texts = [f"{prose(i, 20)} {shared} {prose(i + 100, 20)}" for i in range(40)]
+    monkeypatch.setattr(passages, "CROWDED", 1)
+    monkeypatch.setattr(passages, "seen_before", gathered)
+    got = passages.cut_repeated_passages(frame(spark, texts)).selectExpr("row.doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256)")
+    assert [tuple(r)[1:] for r in sorted(got.collect())] == plain_cut(texts)
+
+
 def test_similar_lines_leave_one(spark):
     a, b, c = prose(1, 40), prose(2, 40), prose(3, 40)
     near = a.replace(a.split()[20], "changed", 1)

@@ -3,7 +3,7 @@
 Every string of 100 bytes (a window) belongs to the bucket of the lowest-hashed 32 bytes in it, so equal
 windows always meet, wherever they stand. Neighbouring windows of a bucket form a run. A run that stands
 word for word in an earlier document goes as a whole. Only buckets with different runs are sorted, one at a
-time: by the first and last bytes of a window, and between windows alike in these by the ranks of a sample
+time, and those with too many for that are reduced to the first document of every window. Sorting goes by the first and last bytes of a window, and between windows alike in these by the ranks of a sample
 of positions, a difference cover, which holds a common position for any two windows.
 """
 
@@ -22,8 +22,7 @@ from tickweave.llm.tables import Scratch, pack
 
 GRAM = 32
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two numbers of the cover
-CROWDED = 10_000  # different runs in a bucket; larger buckets are split by the text around their 32 bytes
-SPLIT = 16
+CROWDED = 10_000  # different runs in a bucket; windows of larger buckets are compared by their hashes
 
 
 def cut_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -132,8 +131,10 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     met = saved.join(firsts, ["bucket", "content"], "left")
     # Whole runs that stand earlier, and first ones in buckets that hold others too.
     met = met.withColumn("whole", F.expr("again or doc_id > if(mixed, first_of_text, first_doc)")).filter("whole or mixed")
-    by_doc = met.filter("not whole").groupBy("doc_id").agg(F.collect_set(F.struct(
-        "place", "bucket", (F.col("n") > CROWDED).alias("crowded"))).alias("runs"))
+    parted = met.filter("not whole")
+
+    def by_doc(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("doc_id").agg(F.collect_set(F.struct("place", "bucket")).alias("runs"))
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,20 +142,27 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 doc_id, text, runs = (c[i].as_py() for c in batch.columns)
                 text, out = text.encode(), []
                 for run in runs:
-                    at, n, low = run["place"] >> 16, run["place"] >> 8 & 255, run["place"] & 255
-                    if run["crowded"]:
-                        # Offsets of the 32 bytes in a window go by SPLIT; windows of a part share all but SPLIT - 1 bytes.
-                        for part in range((low - n + 1) // SPLIT, low // SPLIT + 1):
-                            a, b = max(at, at + low - part * SPLIT - SPLIT + 1), min(at + n - 1, at + low - part * SPLIT)
-                            shared = text[at + low - part * SPLIT:at + low - part * SPLIT - SPLIT + 1 + length]
-                            out.append((xxhash.xxh3_64_intdigest(shared) >> 1, doc_id, a, b - a + 1, text[a:b + length]))
-                    else:
-                        out.append((run["bucket"], doc_id, at, n, text[at:at + n + length - 1]))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "doc_id", "at", "n", "text"])
-
-    shown = texts.join(by_doc, "doc_id").mapInArrow(texts_of, "bucket bigint, doc_id bigint, at bigint, n bigint, text binary")
+                    at, n = run["place"] >> 16, run["place"] >> 8 & 255
+                    out.append((run["bucket"], doc_id, at, n, text[at:at + n + length - 1]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
+                    pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "doc_id", "at", "n", "text"])
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hash of every window, and whether it stands further up in its document."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                doc_id, text, runs = (c[i].as_py() for c in batch.columns)
+                text, seen, out = text.encode(), set(), []
+                for run in sorted(runs, key=lambda r: r["place"]):
+                    first = run["place"] >> 16
+                    for at in range(first, first + (run["place"] >> 8 & 255)):
+                        window = xxhash.xxh3_64_intdigest(text[at:at + length]) - (1 << 63)
+                        out.append((run["bucket"], window, doc_id, at, window in seen))
+                        seen.add(window)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["bucket", "window", "doc_id", "at", "again"])
+
+    shown = texts.join(by_doc(parted.filter(F.col("n") <= CROWDED)), "doc_id").mapInArrow(
+        texts_of, "bucket bigint, doc_id bigint, at bigint, n bigint, text binary")
 
     def sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole buckets, gathered into blocks of some megabytes."""
@@ -180,7 +188,6 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         start = np.cumsum(n + length - 1) - (n + length - 1)
         run = np.repeat(np.arange(len(n)), n)
         inside = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-        # Windows of one document in corpus order: runs may overlap only where a bucket was split.
         found = np.flatnonzero(seen_before(text, start[run] + inside, length))
         run, inside = run[found], inside[found]
         begins = np.flatnonzero(np.concatenate(([True], (np.diff(run) != 0) | (np.diff(inside) != 1)))[:len(run)])
@@ -192,7 +199,16 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         sorted_blocks, "doc_id bigint, at bigint, n bigint")
     whole = met.filter("whole").select(
         "doc_id", F.shiftright("place", 16).alias("at"), F.expr("shiftright(place, 8) & 255").alias("n"))
-    found = scratch.save(parts.union(whole))
+    found = parts.union(whole)
+    crowded = saved.filter(F.col("mixed") & (F.col("n") > CROWDED))
+    if not crowded.isEmpty():
+        windows = scratch.save(texts.join(by_doc(parted.filter(F.col("n") > CROWDED)), "doc_id").mapInArrow(
+            windows_of, "bucket bigint, window bigint, doc_id bigint, at bigint, again boolean"))
+        # Combined before the shuffle, so a window of many documents is no load for one task.
+        first = windows.groupBy("bucket", "window").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).filter("n > 1")
+        repeated = windows.join(first, ["bucket", "window"]).filter("again or doc_id > first_doc")
+        found = found.union(repeated.select("doc_id", "at", F.lit(1).cast("bigint").alias("n")))
+    found = scratch.save(found)
     scratch.drop(saved)
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 
