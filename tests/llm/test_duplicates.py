@@ -152,6 +152,17 @@ def test_similar_lines_leave_one(spark):
     assert lines.drop_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_short_lines_with_one_changed_character_leave_one(spark):
+    # Made-up lines; a character in the middle is changed for the test.
+    texts = ["The quick brown fox jumps over a lazy dog", "Subscribe to our weekly newsletter for market updates",
+             "All prices exclude taxes, shipping and handling unless noted", "Copying this page without written permission is forbidden by its owner",
+             "Please read our privacy policy before you create an account on the website"]
+    changed = [t[:len(t) // 2] + "#" + t[len(t) // 2 + 1:] for t in texts]
+    assert all(40 <= len(t) <= 80 for t in texts)
+    rows = lines.drop_repeated_lines(frame(spark, texts + changed)).collect()
+    assert {r.row.doc_id for r in rows if r.n_dropped} == set(range(len(texts), 2 * len(texts)))
+
+
 def test_large_groups_of_similar_lines_become_one_component(spark):
     words = prose(7, 60).split()
     texts = [" ".join([*words[:i % 60], f"w{i}", *words[i % 60 + 1:]]) for i in range(200)]

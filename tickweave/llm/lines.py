@@ -138,11 +138,11 @@ def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: f
     return connected_components(links.union(similar_pairs(apart, texts, size, similarity)), scratch)
 
 
-def drop_repeated_lines(docs: DataFrame, shingle: int = 8, similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, shingle: int = 4, similarity: float = 0.8) -> DataFrame:
     """Keep one line of every group of equal or similar lines: the first by ``doc_id`` and place.
 
     Lines end at a line feed; lines without a word stay where they are. Similar means a Jaccard similarity of at
-    least ``similarity`` between sets of ``shingle`` characters. Returns ``row`` (the columns of ``docs``),
+    least ``similarity`` between sets of ``shingle`` characters: a line of 40 characters may differ in one. Returns ``row`` (the columns of ``docs``),
     ``n_lines``, ``n_dropped`` and ``kept``, the remaining text. A document that loses all its lines has an empty
     text. A null text stays null and has no lines. Documents without an id are returned whole and count for no
     other; rows that repeat an id lose the same lines. Lines are known by 64-bit hashes.
