@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import bpe, lines, licenses, mixing, passages, private_data, quality, simhash, token_store, vectors
+from tickweave.llm import alignment, bpe, lines, licenses, mixing, passages, private_data, quality, simhash, token_store, vectors
 from tickweave.llm.tables import Scratch, read_table
 
 
@@ -81,3 +81,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     return quality.judge_quality(docs, keep_text=False).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their pairs are in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), with_groups=False).drop("groups")
