@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,7 +62,7 @@ class PieceEncoder:
 class Aligner:
     """Aligns two rows of ids of the same bytes, one window at a time."""
 
-    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], remember: int = 100_000):
+    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], remember: int = 200_000):
         self._sides = []
         for tokens in (a_tokens, b_tokens):
             size = np.zeros(max(tokens) + 1, dtype=np.int64)
@@ -69,6 +70,7 @@ class Aligner:
             for i, token in tokens.items():
                 size[i], marked[i] = len(token), token[:1] == b" "
             self._sides.append((size, marked))
+        self._sizes = [size.tolist() for size, _ in self._sides]
         self._remember = remember
         self._known: dict[tuple[bytes, bytes], tuple[bytes, str]] = {}
 
@@ -83,7 +85,7 @@ class Aligner:
         a_cuts, b_cuts = cuts[0][1][i].tolist(), cuts[1][1][j].tolist()
         if not a_cuts or a_cuts[0] or b_cuts[0]:
             a_cuts, b_cuts = [0, *a_cuts], [0, *b_cuts]
-        a_bytes, b_bytes = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
+        a_bytes, b_bytes = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
         known, links, groups = self._known, [], []
         if len(known) > self._remember:
             known.clear()
@@ -99,22 +101,25 @@ class Aligner:
         return np.frombuffer(b"".join(links), np.int64), ";".join(groups)
 
     def _window(self, a: list[int], b: list[int]) -> tuple[bytes, str]:
-        (a_size, _), (b_size, _) = self._sides
-        links, groups, i, j = [], [], 0, 0
-        a_from, b_from, a_end, b_end = 0, 0, a_size[a[0]], b_size[b[0]]
+        """Walk through both rows of ids, always past the token that ends first."""
+        a_size, b_size = self._sizes
+        links, groups, i, j, a_from, b_from = array("q"), [], 0, 0, 0, 0
+        ahead = a_size[a[0]] - b_size[b[0]]  # how far the A token ends behind the B token
         while True:
             links.append(a[i] << 32 | b[j])
-            on_a, on_b = a_end <= b_end, b_end <= a_end
-            i, j = i + on_a, j + on_b
-            if on_a and on_b:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                a_from, b_from = i, j
+            if ahead > 0:
+                j += 1
+                ahead -= b_size[b[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += a_size[a[i]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{a[a_from]}|{b[b_from]}" if i - a_from == j - b_from == 1 else
+                              f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
                 if i == len(a):
-                    return np.array(links, np.int64).tobytes(), ";".join(groups)
-            if on_a:
-                a_end += a_size[a[i]]
-            if on_b:
-                b_end += b_size[b[j]]
+                    return links.tobytes(), ";".join(groups)
+                a_from, b_from, ahead = i, j, a_size[a[i]] - b_size[b[j]]
 
 
 _aligners: dict[tuple[str, str], tuple] = {}
