@@ -168,3 +168,27 @@ def test_large_groups_of_similar_lines_become_one_component(spark):
     texts = [" ".join([*words[:i % 60], f"w{i}", *words[i % 60 + 1:]]) for i in range(200)]
     dropped = lines.drop_repeated_lines(frame(spark, texts)).filter("n_dropped = 1").count()
     assert dropped == 199
+
+
+def test_most_similar_lines_are_found_and_no_others(spark):
+    # Short and long lines, each with a few versions whose characters are changed for the test.
+    rnd = random.Random(11)
+    texts = []
+    for i in range(300):
+        line = prose(1000 + i, 12 if i % 2 else 60)
+        texts.append(line)
+        for _ in range(2):
+            chars = list(line)
+            for _ in range(rnd.randint(1, max(1, len(line) // 45))):
+                chars[rnd.randrange(len(chars))] = rnd.choice("#%&+=")
+            texts.append("".join(chars))
+    sets = [{t[i:i + 4] for i in range(len(t) - 3)} for t in texts]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if 0.8 <= len(sets[i] & sets[j]) / len(sets[i] | sets[j])]
+    label = components(len(texts), pairs)
+    frame_of_lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+    got = {r.node: r.component for r in lines.line_components(frame_of_lines, Scratch(spark, "test"), 4, 0.8).collect()}
+    assert all(label[node] == label[component] for node, component in got.items())
+    for length in (range(0, 200), range(200, 2000)):
+        near = [(i, j) for i, j in pairs if len(texts[i]) in length]
+        assert len(near) > 150
+        assert sum(i in got and got[i] == got.get(j) for i, j in near) >= 0.9 * len(near)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tickweave.llm.tables import Scratch
-from tickweave.llm.token_store import FragmentEncoder
+from tickweave.llm.token_store import FragmentEncoder, Memory
 
 EDGE = re.compile("(?<=[^ ])(?= .)", re.DOTALL)
 
@@ -44,10 +43,11 @@ class PieceEncoder:
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.tokens = {i: bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)}
         # Blocks are safe if no piece goes on past the end of a word.
-        self._block = 0 if any(re.search("[^▁]▁", p) for p in pieces) else block_chars
+        self.safe = not any(re.search("[^▁]▁", p) for p in pieces)
+        self._block = block_chars
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._long(t) if self._block and len(t) > self._block else self._model.encode(t, num_threads=1) for t in texts]
+        return [self._long(t) if self.safe and len(t) > self._block else self._model.encode(t, num_threads=1) for t in texts]
 
     def _long(self, text: str) -> list[int]:
         ids, start = [], 0
@@ -60,9 +60,9 @@ class PieceEncoder:
 
 
 class Aligner:
-    """Aligns two rows of ids of the same bytes, one window at a time."""
+    """Aligns rows of ids of the same bytes, every distinct window once."""
 
-    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], remember: int = 200_000):
+    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], remember: int = 60_000):
         self._sides = []
         for tokens in (a_tokens, b_tokens):
             size = np.zeros(max(tokens) + 1, dtype=np.int64)
@@ -70,59 +70,58 @@ class Aligner:
             for i, token in tokens.items():
                 size[i], marked[i] = len(token), token[:1] == b" "
             self._sides.append((size, marked))
-        self._sizes = [size.tolist() for size, _ in self._sides]
-        self._remember = remember
-        self._known: dict[tuple[bytes, bytes], tuple[bytes, str]] = {}
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, str]:
-        """Linked id pairs (``a << 32 | b``), one for each overlap of two tokens, and the groups as text."""
-        cuts = []
+        self._n_ids = max(len(size) for size, _ in self._sides)
+        self._names = [f"{i}{end}" for end in ",|;" for i in range(self._n_ids)]
+        self._memory = Memory(self._align_windows, remember)
+
+    def align(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, str]]:
+        """For each row its linked id pairs (``a << 32 | b``), one for each overlap of two tokens, and its groups as text."""
+        cut = [self._windows(a, b) for a, b in rows]
+        known = self._memory.of({w for windows in cut for w in windows})
+        found = [[known[w] for w in windows] for windows in cut]
+        return [(np.frombuffer(b"".join([f[0] for f in windows]), np.int64), "".join([f[1] for f in windows])[:-1]) for windows in found]
+
+    def _windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """Ids of both sides between places where both begin a token that starts with a space."""
+        starts = []
         for ids, (size, marked) in zip((a, b), self._sides):
-            begins = np.cumsum(size[ids]) - size[ids]
             places = np.flatnonzero(marked[ids])
-            cuts.append((begins[places], places))
-        _, i, j = np.intersect1d(cuts[0][0], cuts[1][0], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = cuts[0][1][i].tolist(), cuts[1][1][j].tolist()
+            starts.append(((np.cumsum(size[ids]) - size[ids])[places], places))
+        (a_at, a_places), (b_at, b_places) = starts
+        near = np.minimum(np.searchsorted(b_at, a_at), max(len(b_at) - 1, 0))
+        both = np.flatnonzero(b_at[near] == a_at) if len(b_at) else np.empty(0, np.int64)
+        a_cuts, b_cuts = (4 * a_places[both]).tolist(), (4 * b_places[near[both]]).tolist()
         if not a_cuts or a_cuts[0] or b_cuts[0]:
             a_cuts, b_cuts = [0, *a_cuts], [0, *b_cuts]
-        a_bytes, b_bytes = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
-        known, links, groups = self._known, [], []
-        if len(known) > self._remember:
-            known.clear()
-        for a0, a1, b0, b1 in zip(a_cuts, [*a_cuts[1:], len(a)], b_cuts, [*b_cuts[1:], len(b)]):
-            key = a_bytes[4 * a0:4 * a1], b_bytes[4 * b0:4 * b1]
-            found = known.get(key)
-            if found is None:
-                found = self._window(a[a0:a1].tolist(), b[b0:b1].tolist())
-                if a1 - a0 + b1 - b0 <= 32:
-                    known[key] = found
-            links.append(found[0])
-            groups.append(found[1])
-        return np.frombuffer(b"".join(links), np.int64), ";".join(groups)
-
-    def _window(self, a: list[int], b: list[int]) -> tuple[bytes, str]:
-        """Walk through both rows of ids, always past the token that ends first."""
-        a_size, b_size = self._sizes
-        links, groups, i, j, a_from, b_from = array("q"), [], 0, 0, 0, 0
-        ahead = a_size[a[0]] - b_size[b[0]]  # how far the A token ends behind the B token
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if ahead > 0:
-                j += 1
-                ahead -= b_size[b[j]]
-            elif ahead < 0:
-                i += 1
-                ahead += a_size[a[i]]
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{a[a_from]}|{b[b_from]}" if i - a_from == j - b_from == 1 else
-                              f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                if i == len(a):
-                    return links.tobytes(), ";".join(groups)
-                a_from, b_from, ahead = i, j, a_size[a[i]] - b_size[b[j]]
-
-
-_aligners: dict[tuple[str, str], tuple] = {}
+        a_bytes, b_bytes = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
+        return [(a_bytes[i:j], b_bytes[k:m]) for i, j, k, m in zip(
+            a_cuts, [*a_cuts[1:], len(a_bytes)], b_cuts, [*b_cuts[1:], len(b_bytes)])]
+
+    def _align_windows(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, str]]:
+        """Links and groups of each window; they are laid end to end, as their sides end together."""
+        if not windows:
+            return
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*windows))
+        a_ends, b_ends = (np.cumsum(size[ids]) for ids, (size, _) in zip((a, b), self._sides))
+        overlaps = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, overlaps)] << 32 | b[np.searchsorted(b_ends, overlaps)]
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # Tokens by group, those of A first; each is followed by what separates it from the next one.
+        part = np.concatenate((2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1))
+        order = np.argsort(part, kind="stable")
+        step = np.diff(part[order], append=2 * len(shared))
+        kind = np.where(step == 0, 0, np.where(part[order] % 2 == 0, 1, 2))
+        names = [self._names[i] for i in (np.concatenate((a, b))[order] + kind * self._n_ids).tolist()]
+        n_tokens = np.cumsum([len(x) + len(y) for x, y in windows]) // 4
+        window_ends = a_ends[np.cumsum([len(x) for x, _ in windows]) // 4 - 1]
+        n_links = (np.searchsorted(overlaps, window_ends) + 1) * 8
+        data, i, k = links.tobytes(), 0, 0
+        for j, m in zip(n_tokens.tolist(), n_links.tolist()):
+            yield data[k:m], "".join(names[i:j])
+            i, k = j, m
+
+
+_aligners: dict[tuple[str, str], tuple[FragmentEncoder, PieceEncoder, dict, Aligner]] = {}
 PACK = ("pack bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, digests array<string>, "
         "groups array<string>, n_different array<int>, links binary, pairs array<bigint>, n_docs array<int>")
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
@@ -162,14 +161,17 @@ def align_texts(docs: DataFrame, byte_level_path: str, piece_path: str, with_gro
             for first in range(0, batch.num_rows, 100):
                 ids, texts = (c.to_pylist() for c in batch.slice(first, 100).columns)
                 spaced = [f" {t}" if t else "" for t in texts]
-                for doc_id, text, a, b in zip(ids, spaced, a_encoder.encode(spaced), pieces.encode([t or "" for t in texts])):
-                    a, raw, links, groups = np.frombuffer(a, "<u4").astype(np.int64), text.encode(), np.empty(0, np.int64), ""
-                    if text and b"".join([a_tokens.get(i, b"") for i in a.tolist()]) == raw == b"".join([pieces.tokens[i] for i in b]):
-                        b = np.array(b, dtype=np.int64)
-                        links, groups = aligner.align(a, b)
-                    held.append((doc_id, len(a) if groups else 0, len(b) if groups else 0, groups, *np.unique(links, return_counts=True)))
+                rows = []
+                for text, a, b in zip(spaced, a_encoder.encode(spaced), pieces.encode([t or "" for t in texts])):
+                    a, raw = np.frombuffer(a, "<u4").astype(np.int64), text.encode()
+                    same = text and b"".join([a_tokens.get(i, b"") for i in a.tolist()]) == raw == b"".join([pieces.tokens[i] for i in b])
+                    rows.append((a, np.array(b, np.int64)) if same else None)
+                aligned = iter(aligner.align([r for r in rows if r]))
+                for doc_id, row in zip(ids, rows):
+                    links, groups = next(aligned) if row else (np.empty(0, np.int64), "")
+                    held.append((doc_id, *map(len, row or ((), ())), groups, *np.unique(links, return_counts=True)))
                     size += len(links)
-                if size >= pack_links:
+            if size >= pack_links:
                     yield packed(base + n_packs, held, with_groups)
                     n_packs, held, size = n_packs + 1, [], 0
         if held:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tickweave.llm.components import connected_components
 from tickweave.llm.tables import Scratch, pack
 
-# A signature has nine minima, laid out as a square of three; its bands are the twelve straight lines of three
-# (around the edges too). Two signatures that differ in up to four places always share a band: at a similarity of
-# 0.8, over 98 of 100 pairs do.
-MINIMA = 9
-BANDS = [[3 * x + (slope * x + c) % 3 for x in range(3)] for slope in range(3) for c in range(3)]
-BANDS += [[3 * x, 3 * x + 1, 3 * x + 2] for x in range(3)]
+# A signature has 32 minima and 16 bands of seven of them: unrelated lines, which share up to a quarter of their short
+# shingles, hardly ever agree in seven minima.
+MINIMA = 32
+BAND = (0, 7, 10, 14, 25, 30, 31)
+BANDS = [[(place + 2 * shift) % MINIMA for place in BAND] for shift in range(16)]
 WORDS = 16  # of 64 parities each; a power of two
 HUBS = (8, 32)  # by pass
 BLANK = "[\\\\x20\\\\x09-\\\\x0D]*"
@@ -86,7 +85,7 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _hub_pairs(placed: DataFrame, odd: DataFrame, hubs: int, similarity: float) -> DataFrame:
+def _hub_pairs(placed: DataFrame, odd: DataFrame, hubs: int, similarity: float, scratch: Scratch) -> DataFrame:
     """Pairs that may be similar, at most two for every line: the line with some hubs of its buckets.
 
     Hubs are picked at random, but alike in overlapping buckets. Lines of the lowest part of a bucket, mostly its
@@ -98,7 +97,7 @@ def _hub_pairs(placed: DataFrame, odd: DataFrame, hubs: int, similarity: float)
         F.min(F.col("line_id").bitwiseXOR(F.lit(m))).alias(h) for h, m in orders.items()])
     low = low.select("band", "low", F.array_distinct(F.array(*[
         F.col(h).bitwiseXOR(F.lit(m)) for h, m in orders.items()])).alias("hubs"))
-    near = placed.join(low, "band").filter("part > low").select("line_id", F.explode("hubs").alias("hub"))
+    near = placed.join(scratch.save(low), "band").filter("part > low").select("line_id", F.explode("hubs").alias("hub"))
     near = near.filter("line_id <> hub").distinct().join(odd.alias("x"), "line_id").join(odd.alias("y"), F.col("hub") == F.col("y.line_id"))
     hub = F.struct("hub", F.expr("x.n + y.n").alias("n"))
     near = near.filter(F.expr(_may_resemble("x", "y", similarity))).groupBy("x.line_id").agg(F.array(F.min(hub), F.max(hub)).alias("ends"))
@@ -114,22 +113,25 @@ def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: f
     parities of their shingles first, which never rule out a similar pair. So every similar pair of a bucket ends in
     one component.
     """
-    bands = [F.xxhash64(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
-    met = scratch.save(signatures(lines, size)).select("line_id", F.explode(F.array(*bands)).alias("band"))
-    met = scratch.save(met.join(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"), "band"))
+    bands = [F.hash(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
+    signed = scratch.save(signatures(lines, size).select("line_id", F.array(*bands).alias("bands")))
+    met = signed.select("line_id", F.explode("bands").alias("band"))
+    # Aggregates are written before the join: Spark then knows their size, and can split large keys on the other side.
+    shared = scratch.save(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"))
+    met = scratch.save(met.join(shared, "band"))
     wanted = lines.select("line_id", "line").join(met.select("line_id").distinct(), "line_id", "left_semi")
     texts = scratch.save(wanted.dropDuplicates(["line_id"]))
     odd = scratch.save(parities(texts, size))
 
     placed, links = met.withColumn("part", F.col("line_id")), None
     for hubs in HUBS:
-        found = similar_pairs(_hub_pairs(placed, odd, hubs, similarity), texts, size, similarity)
+        found = similar_pairs(_hub_pairs(placed, odd, hubs, similarity, scratch), texts, size, similarity)
         links = scratch.save(links.union(found) if links else found)
         joined = connected_components(links, scratch)
         placed = met.join(joined, F.col("line_id") == F.col("node"), "left").select(
             "band", "line_id", F.coalesce("component", "line_id").alias("part"))
         mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-        placed = scratch.save(placed.join(mixed.select("band"), "band"))
+        placed = scratch.save(placed.join(scratch.save(mixed.select("band")), "band"))
 
     placed = placed.join(odd, "line_id")
     apart = placed.alias("x").join(placed.alias("y"), F.expr(
@@ -142,8 +144,8 @@ def drop_repeated_lines(docs: DataFrame, shingle: int = 4, similarity: float = 0
     """Keep one line of every group of equal or similar lines: the first by ``doc_id`` and place.
 
     Lines end at a line feed; lines without a word stay where they are. Similar means a Jaccard similarity of at
-    least ``similarity`` between sets of ``shingle`` characters: a line of 40 characters may differ in one. Returns ``row`` (the columns of ``docs``),
-    ``n_lines``, ``n_dropped`` and ``kept``, the remaining text. A document that loses all its lines has an empty
+    least ``similarity`` between sets of ``shingle`` characters: a line of 40 characters may differ in one. Returns ``row``
+    (the columns of ``docs``), ``n_lines``, ``n_dropped`` and ``kept``, the remaining text. A document that loses all its lines has an empty
     text. A null text stays null and has no lines. Documents without an id are returned whole and count for no
     other; rows that repeat an id lose the same lines. Lines are known by 64-bit hashes.
     """
@@ -156,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, shingle: int = 4, similarity: float = 0
     seen = lines.select("doc_id", "place", "line_id").join(parts, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "place", F.coalesce("component", "line_id").alias("part"))
     seen = scratch.save(seen)
-    firsts = seen.groupBy("part").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).filter("n > 1")
+    firsts = scratch.save(seen.groupBy("part").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).filter("n > 1"))
     repeated = seen.join(firsts, "part").groupBy("doc_id", "part").agg(
         F.collect_set("place").alias("places"), F.min("place").alias("first_place"), F.min("first_doc").alias("first_doc"))
     drops = repeated.select("doc_id", F.explode(F.expr(

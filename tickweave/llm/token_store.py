@@ -8,9 +8,11 @@ is one lookup and a short count away: any id can be read without decoding those
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -100,26 +102,48 @@ class PackedIds:
         return out
 
 
+class Memory:
+    """Results for distinct texts, made once and kept while they are in use.
+
+    Holds at most about twice ``remember`` of them: when the newer half is full, it replaces the older one, and what is
+    asked for again moves on.
+    """
+
+    def __init__(self, make: Callable[[list[str]], Iterable], remember: int):
+        self._make, self._remember = make, remember
+        self._newer: dict = {}
+        self._older: dict = {}
+
+    def of(self, texts: set[str]) -> dict:
+        """A dictionary that has the results of all these texts, valid until the next call."""
+        if len(self._newer) > self._remember:
+            self._older, self._newer = self._newer, {}
+        newer, older = self._newer, self._older
+        missing = texts.difference(newer)
+        newer.update([(t, older[t]) for t in missing if t in older])
+        new = [t for t in missing if t not in older]
+        newer.update(zip(new, self._make(new)))
+        return newer
+
+
 class FragmentEncoder:
     """Byte-level tokenizer that encodes every distinct fragment of a text once."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str, remember: int = 150_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._remember = remember
-        self._known: dict[str, bytes] = {}
+        self._memory = Memory(self.encode_new, remember)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode_new(self, fragments: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        for first in range(0, len(fragments), 1000):
+            for e in self._tokenizer.encode_batch_fast(fragments[first:first + 1000], add_special_tokens=False):
+                yield array("I", e.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         cut = [[t] if SEPARATORS.search(t) else FRAGMENT.findall(t) for t in texts]
-        if len(self._known) > self._remember:
-            self._known.clear()
-        new = list({f for fragments in cut for f in fragments}.difference(self._known))
-        for first in range(0, len(new), 10_000):
-            some = new[first:first + 10_000]
-            for f, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[f] = np.array(e.ids, dtype="<u4").tobytes()
-        known = self._known
+        known = self._memory.of({f for fragments in cut for f in fragments})
         return [b"".join([known[f] for f in fragments]) for fragments in cut]
 
 
