@@ -21,7 +21,8 @@ SPACE = re.compile("[\x20\x09-\x0d]+")
 
 def test_encoding_equals_the_library(spark):
     whole = tiktoken.Encoding("whole", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(RANKS), special_tokens={})
-    texts = [*ODD_TEXTS, prose(1, 4000), prose(2, 4000).replace(" ", ""), "ab'll" * 900, "漢字、" * 3000, " " * 9000 + "a" * 9000, prose(3, 50)]
+    texts = [*ODD_TEXTS, prose(1, 4000), prose(2, 4000).replace(" ", ""), "ab'll" * 900, "漢字、" * 3000, " " * 9000 + "a" * 9000, prose(3, 50),
+             "!ab" * 300 + "!\U0001255c'll", "漢" * 4000, "12ab'll3'" * 200 + "\U0001255c9é's", "'" * 700 + "s1" + "é" * 900]
     rows = bpe.encode_texts(frame(spark, texts), RANKS).collect()
     assert len(rows) == len(texts)
     for r in rows:

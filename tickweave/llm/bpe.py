@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,10 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 # Neither does a token span a place where letters or digits end, so most words come without their punctuation.
 FRAGMENT = re.compile(r"\s*[^\W_]+|\s*\S+|\s+")
 EDGE = re.compile(r"(?<=\S)(?=\s)")
+# Places where the split pattern always ends a piece, whatever counts as a letter or digit beyond ASCII: between ASCII
+# letters, digits and signs, but for an apostrophe before letters.
+CERTAIN = re.compile(r"""(?<=[A-Za-z])(?=[!-@\[-`{-~])|(?<=[0-9])(?=[!-/:-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[A-Za-z0-9])|(?<=')(?=[0-9])""")
+ONE_PIECE = re.compile(r" ?(?:[A-Za-z]+|[0-9]+|[!-/:-@\[-`{-~]+)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,7 +44,6 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = 4096, leaf_bytes: int = 512, remember: int = 300_000):
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._pieces = regex.compile(PATTERN)
         self._leaf_chars, self._leaf_bytes, self._remember = leaf_chars, leaf_bytes, remember
         self._known: dict[str, tuple[int, ...]] = {}
 
@@ -92,8 +94,8 @@ class TreeEncoder:
         if len(text) <= self._leaf_bytes:
             return self._bpe.encode_ordinary(text)
         ids: list[int] = []
-        for piece in self._pieces.finditer(text):
-            ids.extend(self._piece(piece[0].encode()))
+        for part in CERTAIN.split(text):
+            ids.extend(self._piece(part.encode()) if ONE_PIECE.fullmatch(part) else self._bpe.encode_ordinary(part))
         return ids
 
     def _piece(self, piece: bytes) -> list[int]:
