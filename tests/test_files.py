@@ -10,16 +10,17 @@ from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
 from tickweave.jobs import curated
 from tickweave.operators.dedup import keep_last
-from tickweave.operators.quality import split_valid
+from tickweave.operators.quality import PipelineHalted, split_valid
+from tickweave.plans.files import curate_csv_files
 from tickweave.sources.files import read_bars_csv, read_curated, read_rates_csv
-from tickweave.sources.sinks import write_curated, write_observed
+from tickweave.sources.sinks import read_quality_log, write_curated, write_observed
 
 # Made-up downloads for the test: columns in the vendor's order, a repeated last day, a null close.
 BARS_CSV = """date,Close,High,Low,Open,Volume
-2026-03-04,8901.2001953125,8950.0,8850.0,8860.0,1000
-2026-03-05,8940.2998046875,8990.0,8900.0,8905.0,1100
-2026-03-05,8941.0,8991.0,8901.0,8906.0,0
-2026-03-06,,8990.0,8800.0,8851.0,
+2026-03-04,123.4000015258789,130.0,110.0,115.0,1000
+2026-03-05,131.25,139.0,120.0,124.0,1100
+2026-03-05,132.0,140.0,121.0,125.0,0
+2026-03-06,,139.0,100.0,111.0,
 """
 RATES_CSV = """date,cash_rate_target
 2026-02-04,3.85
@@ -39,10 +40,10 @@ def test_bars_bind_by_name_and_keep_arrival_order(spark):
     bars = read_bars_csv(spark, _write(BARS_CSV, "bars.csv"), series_id="IDX", rate_id="R")
     rows = bars.orderBy("ingest_seq").collect()
     assert [r.date.day for r in rows] == [4, 5, 5, 6] and rows[1].volume == 1100
-    assert rows[0].open == 8860.0 and rows[0].close == 8901.2001953125
+    assert rows[0].open == 115.0 and rows[0].close == 123.4000015258789
     assert rows[3].close is None and rows[3].volume is None
     last = {r.date: r.close for r in keep_last(bars, ["series_id", "date"], ["ingest_seq"]).collect()}
-    assert last[dt.date(2026, 3, 5)] == 8941.0 and len(last) == 3
+    assert last[dt.date(2026, 3, 5)] == 132.0 and len(last) == 3
 
 
 def test_newer_file_wins(spark):
@@ -52,7 +53,7 @@ def test_newer_file_wins(spark):
     os.utime(os.path.join(folder, "b.csv"), (1_700_000_000, 1_700_000_000))
     last = keep_last(read_bars_csv(spark, folder + "/b.csv", "IDX").union(read_bars_csv(spark, folder + "/a.csv", "IDX")),
                      ["series_id", "date"], ["ingest_seq"])
-    assert {r.date.day: r.close for r in last.collect()} == {4: 8901.2001953125, 5: 20.0, 6: None}
+    assert {r.date.day: r.close for r in last.collect()} == {4: 123.4000015258789, 5: 20.0, 6: None}
 
 
 def test_missing_column_is_an_error(spark):
@@ -80,3 +81,29 @@ def test_write_observed_counts_during_the_write(spark):
     cur = curated.curated_rows(spark, tables_dir("sf0.001"))
     out = tempfile.mkdtemp(prefix="tickweave-obs-") + "/t"
     assert write_observed(cur, out)["rows"] == spark.read.parquet(out).count()
+
+
+def test_files_are_bound_by_their_own_headers(spark):
+    # Made-up downloads: the same day under two column orders; the later file has nulls.
+    folder = _write("series_id,rate_id,date,open,close,high,low,volume\nA,R,2026-03-04,1.5,2.5,3.5,0.5,7\nA,R,2026-03-05,1,2,3,0.5,8\n", "2026-a.csv")
+    with open(os.path.join(folder, "2026-b.csv"), "w") as fh:
+        fh.write("Volume,Low,High,Close,Open,date,rate_id,series_id\n,0.25,4.5,,1.25,2026-03-05,R,A\n9,1,1,1,1,2026-03-06,R,A\n")
+    rates = _write("date,rate,rate_id\n2026-01-10,4.0,R\n2026-03-05,4.25,R\n2026-03-05,4.5,R\n", "r.csv")
+    out = tempfile.mkdtemp(prefix="tickweave-flow-")
+    for _ in range(2):
+        rows = curate_csv_files(spark, folder, rates, f"{out}/curated", f"{out}/log", dated_names=True).orderBy("date").collect()
+        assert [(r.date.day, r.open, r.high, r.low, r.close, r.volume, r.rate) for r in rows] == [
+            (4, 1.5, 3.5, 0.5, 2.5, 7, 4.0), (5, 1.25, 4.5, 0.25, None, None, 4.5), (6, 1.0, 1.0, 1.0, 1.0, 9, 4.5)]
+    log = read_quality_log(spark, f"{out}/log").collect()
+    assert {(r.event_type, r.series_key, r.detail.split()[0]) for r in log} == {("DUPLICATE_INDEX", "A", "1")}
+
+
+def test_a_file_without_a_column_halts_before_the_curated_table(spark):
+    folder = _write(BARS_CSV, "a.csv")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("date,Open,High,Close\n2026-03-05,1,1,1\n")
+    out = tempfile.mkdtemp(prefix="tickweave-flow-")
+    with pytest.raises(PipelineHalted):
+        curate_csv_files(spark, folder, _write(RATES_CSV, "r.csv"), f"{out}/curated", f"{out}/log")
+    assert [r.detail for r in read_quality_log(spark, f"{out}/log").collect()] == ["Missing expected columns: low, volume"]
+    assert not os.path.exists(f"{out}/curated")

@@ -134,10 +134,42 @@ def test_daily_refresh_logs_first_and_writes_nothing_after_a_halt(spark):
                               dt.date(2026, 6, 12), paths, logged_at=dt.datetime(2026, 6, 12, 2))
     log = read_quality_log(spark, paths.quality_log).collect()
     assert any(r.event_type == S.API_ERROR and r.detail == "Read timed out, after 30 s: \"X.SA\"" for r in log)
+    assert [(r.series_key, r.disposition) for r in log if r.event_type == S.API_ERROR] == [("9", S.PIPELINE_HALTED)]
     with pytest.raises(Exception):
         spark.read.parquet(paths.raw_bars).count()
 
 
+def test_refreshes_log_every_event_once(spark):
+    # Made up: an old failure, a silent day for one source two days on, a repeated date and a null close.
+    day = dt.datetime(2026, 6, 9, 14, 0)
+    feed = _feed(spark, [("X.SA", 1, 0, T0, day, 1.0, 2.0, 0.5, 1.5, 1.5, 10), ("X.SA", 1, 1, T0, day, 1.0, 2.0, 0.5, None, None, 10)])
+    attempts = spark.createDataFrame([
+        (7, "market_feed", "api", "Z.SA", "u", dt.datetime(2026, 5, 2), 10, None, "http", "old", None),
+        (8, "market_feed", "api", "X.SA", "u", dt.datetime(2026, 6, 11, 1), 10, 200, None, None, 5),
+        (9, "market_feed", "api", "X.SA", "u", dt.datetime(2026, 6, 12, 1), 10, 200, None, None, 0)], S.FETCH_ATTEMPTS)
+    pages = _pages(spark, [("R", FLAT), ("R", MAINTENANCE), ("R", NO_KEYWORD)])
+    paths = refresh.RefreshPaths.under(tempfile.mkdtemp(prefix="tickweave-refresh-"))
+
+    def run(date):
+        refresh.daily_refresh(feed, _instruments(spark), pages, attempts, date, paths, logged_at=dt.datetime(date.year, date.month, date.day, 2, tzinfo=dt.timezone.utc))
+
+    def logged():
+        return sorted((r.source, r.event_type, r.series_key or "", r.disposition) for r in read_quality_log(spark, paths.quality_log).collect())
+
+    of_run = [("market_feed", S.DUPLICATE_INDEX, "X.SA", S.DEDUPLICATED_KEEP_LAST), ("market_feed", S.EMPTY_RESPONSE, "Y.SA", S.SERIES_SKIPPED),
+              ("market_feed", S.NULL_VALUES, "X.SA", S.RETAINED_FOR_REVIEW)]
+    first = [*of_run, ("market_feed", S.API_ERROR, "7", S.RETAINED_FOR_REVIEW), ("rate_page", S.EMPTY_RESPONSE, "2", S.RETAINED_FOR_REVIEW),
+             ("rate_page", S.NULL_VALUES, "1", S.QUARANTINED), ("rate_page", S.SCHEMA_CHANGE, "3", S.SCHEMA_FALLBACK_APPLIED)]
+    run(dt.date(2026, 6, 12))
+    assert logged() == sorted(first)
+    run(dt.date(2026, 6, 12))
+    assert logged() == sorted(first)
+    for _ in range(2):
+        with pytest.raises(Q.PipelineHalted):
+            run(dt.date(2026, 6, 13))
+        assert logged() == sorted([*first, *of_run, ("market_feed", S.EMPTY_RESPONSE, "9", S.PIPELINE_HALTED)])
+
+
 def test_quality_log_appends_and_keeps_commas_and_quotes_in_csv(spark):
     folder = tempfile.mkdtemp(prefix="tickweave-log-") + "/log"
     ev = spark.createDataFrame([("S", "market_feed", S.NULL_VALUES, 'a, "quoted" detail: x', S.RETAINED_FOR_REVIEW)],

@@ -70,8 +70,9 @@ UNION ALL SELECT CASE WHEN source = 'market_feed' THEN target END, source, event
 """
 
 HALTING_EVENTS_SQL = f"""
-SELECT CAST(NULL AS VARCHAR) AS series_key, source, event_type, detail, disposition
-FROM ({RUN_EVENTS_SQL}) WHERE disposition = 'PIPELINE_HALTED'
+SELECT series_key, source, event_type, detail, disposition FROM ({bar_jobs.EMPTY_SERIES_SQL})
+UNION ALL SELECT NULL, source, event_type, detail, disposition FROM ({rate_jobs.PARSE_FAILURES_SQL})
+UNION ALL SELECT NULL, source, event_type, detail, disposition FROM ({rate_jobs.FETCH_FAILURES_SQL})
 """
 
 QUALITY_EVENTS_SQL = f"""
@@ -278,20 +279,28 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def run_events(spark: SparkSession, root: str) -> DataFrame:
-    """All check events of one run (every disposition), series or payload id as key."""
+def run_events(spark: SparkSession, root: str, series_only: bool = False) -> DataFrame:
+    """All check events of one run (every disposition), series or payload id as key.
+
+    With ``series_only``, events about a payload or a fetch have no key.
+    """
     t = Tables(spark, root)
     typed = typed_feed_bars(t.feed_bars, t.instruments)
     start, end = lookback_bounds(AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
     requested = Q.requested_series(t.instruments, start, end)
+    payload_events = [
+        Q.events_only(Q.check_parse_failures(page_table_status(t.rate_pages), t.stat_files,
+                                             read_preamble_tables(t.stat_files, ("file_id",)))),
+        Q.fetch_failure_events(Q.classify_fetch_failures(t.fetch_attempts)),
+    ]
+    if series_only:
+        payload_events = [p.withColumn("series_key", F.lit(None).cast("string")) for p in payload_events]
     parts = [
         Q.events_only(Q.check_empty_series(requested, bar_jobs.select_lookback(spark, root))),
         Q.check_required_columns(spark, t.columns("feed_bars")),
         Q.events_only(Q.check_nulls(typed)),
         Q.events_only(Q.check_duplicates(surplus_per_key(typed, ["series_id"]))),
-        Q.events_only(Q.check_parse_failures(page_table_status(t.rate_pages), t.stat_files,
-                                             read_preamble_tables(t.stat_files, ("file_id",)))),
-        Q.fetch_failure_events(Q.classify_fetch_failures(t.fetch_attempts)),
+        *payload_events,
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -305,10 +314,9 @@ def halt_on_fatal(spark: SparkSession, root: str) -> DataFrame:
     Returns the halting events (the run stops; no data table is written).
     """
     out = folder(spark, "halt_on_fatal")
-    append_quality_events(run_events(spark, root), f"{out}/quality_log", LOGGED_AT)
-    # The log is this run's own, so it decides without running the checks again. No halting check has a series.
-    events = read_quality_log(spark, f"{out}/quality_log").select(
-        F.lit(None).cast("string").alias("series_key"), "source", "event_type", "detail", "disposition")
+    append_quality_events(run_events(spark, root, series_only=True), f"{out}/quality_log", LOGGED_AT)
+    # The log is this run's own, so it decides without running the checks again.
+    events = read_quality_log(spark, f"{out}/quality_log").select(*S.EVENT_COLUMNS)
     try:
         Q.raise_if_halting(events)
     except Q.PipelineHalted as halt:
@@ -334,6 +342,18 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
                                  LOOKBACK_DAYS, BUFFER_DAYS, logged_at=LOGGED_AT, landed_columns=t.columns("feed_bars"))
 
 
+def daily_refresh_quality_log(spark: SparkSession, root: str) -> DataFrame:
+    """What one daily refresh appends to an empty quality log, also when it halts."""
+    t = Tables(spark, root)
+    paths = refresh.RefreshPaths.under(folder(spark, "daily_refresh"))
+    try:
+        refresh.daily_refresh(t.feed_bars, t.instruments, t.rate_pages, t.fetch_attempts, AS_OF, paths,
+                              LOOKBACK_DAYS, BUFFER_DAYS, logged_at=LOGGED_AT, landed_columns=t.columns("feed_bars"))
+    except Q.PipelineHalted:
+        pass  # the log tells why
+    return read_quality_log(spark, paths.quality_log)
+
+
 def incremental_curate(spark: SparkSession, root: str) -> DataFrame:
     """Build the gap-filled curated table from deliveries before the cutoff, then refresh it incrementally."""
     t = Tables(spark, root)

@@ -62,6 +62,23 @@ def append_quality_events(events: DataFrame, path: str, logged_at: dt.datetime |
     return stamped
 
 
+def append_new_events(lasting: DataFrame, of_run: DataFrame, path: str, logged_at: dt.datetime) -> None:
+    """Append the events that the log doesn't have yet, so that repeating a run adds nothing.
+
+    ``lasting`` events belong to one fetch or page, named by ``series_key``, and are logged once however many runs see
+    them. ``of_run`` events are logged once for each ``logged_at``. A run that failed midway is completed by the next one.
+    """
+    stamped = stamp_events(lasting, logged_at).withColumn("lasts", F.lit(True)).unionByName(
+        stamp_events(of_run, logged_at).withColumn("lasts", F.lit(False)))
+    spark = stamped.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        logged = read_quality_log(spark, path).alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("source", "event_type", "series_key")]
+        stamped = stamped.alias("new").join(logged, [*same, F.expr("new.lasts or new.timestamp_utc = old.timestamp_utc")], "left_anti")
+    write_table(stamped.drop("lasts"), path, mode="append")
+
+
 def read_quality_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, fmt=fmt, schema=schemas.QUALITY_LOG)
 
