@@ -1,8 +1,10 @@
 """Maintained tables fed by streams in shuffled order, small batches and a restart equal the batch results."""
 
+import datetime as dt
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
@@ -11,7 +13,9 @@ from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
 from tickweave.plans.incremental import current_bar_table
+from tickweave.sources.keyed import KeyedTable
 from tickweave.sources.landed import read_landed
+from tickweave.sources.sinks import read_quality_log
 from tickweave.streaming import bars as bar_streams
 from tickweave.streaming.curate import CuratedStreams
 from tickweave.streaming.sources import landed_stream, run_to_end
@@ -52,7 +56,7 @@ def test_keyed_merge_ignores_batch_order_and_replays(spark):
     root = tables_dir("odd")
     typed = bar_jobs.read_feed_bars(spark, root).select(*S.CURRENT_BAR_COLUMNS, "rate_id")
     work = tempfile.mkdtemp(prefix="tickweave-keyed-")
-    table = current_bar_table(spark, f"{work}/t", buckets=4)
+    table = current_bar_table(spark, f"{work}/t")
     years = [r[0] for r in typed.select(F.year("fetched_at")).distinct().collect()]
     random.Random(3).shuffle(years)
     for y in years + years[:2]:  # the last two batches are replays
@@ -97,3 +101,42 @@ def test_quality_counts_count_copies_once(spark):
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("close").isNull()).alias("nulls"),
         F.count_distinct("date").alias("dates")).collect()}
     assert got == want
+
+
+def test_a_merge_that_stops_midway_changes_nothing(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="tickweave-keyed-")
+
+    def rows(*days):
+        return spark.createDataFrame([(k, dt.date(2026, m, 5), v) for k, m, v in days], "k string, date date, v int")
+
+    table = KeyedTable(spark, f"{work}/t", ["k", "date"], month_of="date")
+    table.merge(rows(("a", 1, 1), ("a", 2, 2), ("b", 2, 3)))
+    before = table.read()
+    january = {f for f in before.inputFiles() if "2026-01" in f}
+    publish = KeyedTable._publish
+    monkeypatch.setattr(KeyedTable, "_publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.merge(rows(("a", 2, 9)))
+    monkeypatch.setattr(KeyedTable, "_publish", publish)
+    assert sorted((r.k, r.v) for r in KeyedTable(spark, f"{work}/t", ["k", "date"]).read().collect()) == [("a", 1), ("a", 2), ("b", 3)]
+    table.merge(rows(("a", 2, 9), ("c", 3, 4)))
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [("a", 1), ("a", 9), ("b", 3), ("c", 4)]
+    assert january == {f for f in table.read().inputFiles() if "2026-01" in f}  # untouched months are not rewritten
+    assert before.count() == 3
+
+
+def test_quality_events_tell_every_growth_once(spark):
+    # Made-up deliveries in four batches with a restart before the last two: a copy in a later batch is no growth.
+    landing, work = tempfile.mkdtemp(prefix="tickweave-land-"), tempfile.mkdtemp(prefix="tickweave-work-")
+    inst = spark.createDataFrame([("X.SA", "X", "equity", "XSA", "Australia/Sydney", "AUD", "R", dt.date(2020, 1, 1), None)], S.INSTRUMENTS)
+    at, day = dt.datetime(2026, 6, 10), dt.datetime(2026, 6, 9, 14)
+
+    def bar(fetch, row, close, days=0):
+        return ("X.SA", fetch, row, at, day + dt.timedelta(days=days), 1.0, 2.0, 0.5, close, close, 10)
+
+    for i, batch in enumerate([[bar(1, 0, None), bar(1, 1, 1.5)], [bar(1, 0, None), bar(2, 0, 1.5, 1)], [bar(1, 1, 1.5)], [bar(3, 0, None), bar(3, 1, None, 1)]]):
+        spark.createDataFrame(batch, S.FEED_BARS).coalesce(1).write.mode("append").parquet(landing)
+        if i:
+            run_to_end(bar_streams.maintain_quality_counts(landed_stream(spark, landing, "feed_bars", max_files_per_trigger=1), inst, work, f"{work}/ck"))
+    log = sorted((r.event_type, int(r.detail.split()[0])) for r in read_quality_log(spark, f"{work}/quality_log").collect())
+    assert log == [("DUPLICATE_INDEX", 1), ("DUPLICATE_INDEX", 3), ("NULL_VALUES", 1), ("NULL_VALUES", 3)]

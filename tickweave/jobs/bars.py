@@ -86,6 +86,11 @@ SELECT series_id AS series_key, count(*) - count(DISTINCT date) AS surplus, 'mar
 FROM ({TYPED_BARS_SQL}) GROUP BY series_id HAVING count(*) - count(DISTINCT date) > 0
 """
 
+ANNOUNCED_TOTALS_SQL = f"""
+SELECT series_key, source, event_type, n AS total, detail, disposition FROM ({NULL_CLOSES_SQL})
+UNION ALL SELECT series_key, source, event_type, surplus, detail, disposition FROM ({DUPLICATE_BARS_SQL})
+"""
+
 LOG_RETURNS_SQL = f"""
 SELECT series_id, date, close,
        CASE WHEN prev <> 0 AND close / prev > 0 THEN ln(close / prev) END AS log_return

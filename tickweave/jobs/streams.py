@@ -11,6 +11,7 @@ from tickweave.plans.incremental import current_bar_table
 from tickweave.session import job_folder
 from tickweave.sources.keyed import KeyedTable
 from tickweave.sources.landed import landed_path
+from tickweave.sources.sinks import read_quality_log
 from tickweave.streaming import bars as bar_streams
 from tickweave.streaming.curate import CuratedStreams
 from tickweave.streaming.fetch import maintain_hourly_failures
@@ -53,6 +54,17 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return bar_streams.quality_counts_table(spark, base)
 
 
+def stream_quality_events(spark: SparkSession, root: str) -> DataFrame:
+    """Null closes and surplus deliveries as last announced for every series while the feed streamed in."""
+    t = Tables(spark, root)
+    base = _fresh(spark, "stream_quality_events")
+    run_to_end(bar_streams.maintain_quality_counts(
+        landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"), t.instruments, base, f"{base}/checkpoint"))
+    events = bar_streams.announced_totals(read_quality_log(spark, f"{base}/quality_log"))
+    return events.groupBy("series_key", "source", "event_type").agg(
+        F.max("total").alias("total"), F.max_by("detail", "total").alias("detail"), F.max_by("disposition", "total").alias("disposition"))
+
+
 def stream_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     """Hourly fetch failures by source and event type over the streamed fetch log."""
     base = _fresh(spark, "stream_fetch_failures")

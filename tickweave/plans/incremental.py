@@ -23,13 +23,13 @@ from tickweave.sources.keyed import KeyedTable
 WARMUP_ROWS = 19
 
 
-def current_bar_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], bucket_by=["series_id"], buckets=buckets,
+def current_bar_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["series_id", "date"], month_of="date",
                       order_by=S.DELIVERY_ORDER)
 
 
-def curated_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], bucket_by=["series_id"], buckets=buckets)
+def curated_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["series_id", "date"], month_of="date")
 
 
 def upsert_batches(table: KeyedTable, typed_bars: DataFrame, batch_of, batch_ids) -> None:

@@ -1,61 +1,81 @@
 """A keyed Parquet table that supports upserts (merge by key) without a table format.
 
-Rows are hash-bucketed on a subset of the key and stored partitioned by
-bucket. A merge reads only the buckets the incoming rows touch, combines them
-with the incoming rows, cuts the lineage with ``checkpoint()`` and overwrites
-just those bucket partitions (dynamic partition overwrite). Untouched buckets
-are never rewritten, so a merge costs the size of the touched buckets, not of
-the table.
-
-Merges are idempotent: with an ordering key the greater key wins, so a
-replayed batch changes nothing; without one the incoming rows replace stored
-rows of the same key, so replaying the same rows gives the same table.
+Rows lie in parts: one for each month of a date column, or a number of hash buckets. A merge reads the parts that
+the incoming rows touch and writes them anew into a folder of its own. A small list then names the folder of every
+part; readers follow the newest complete list, so a merge that stops midway changes nothing and can be repeated. With
+parts by month, a day's deliveries rewrite the last months however long the history is.
+
+Merges are idempotent: with an ordering key the greater key wins, so a replayed batch changes nothing; without one
+the incoming rows replace stored rows of the same key, so replaying the same rows gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickweave.operators.dedup import keep_last
 
-BUCKET = "_bucket"
+PART = "_part"
+EMPTY = "none"  # a part without rows, which keeps the columns of a new table
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys, bucket_by=None, buckets: int = 64,
-                 order_by=None):
+                 order_by=None, month_of: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.bucket_by = list(bucket_by or keys)
         self.buckets = buckets
         self.order_by = list(order_by) if order_by else None
-
-    def _bucket(self) -> "F.Column":
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        self.month_of = month_of
+        self._made: set[str] = set()
+        self._replaced: list[str] = []
+
+    def _part(self) -> "F.Column":
+        if self.month_of:
+            return F.coalesce(F.date_format(self.month_of, "yyyy-MM"), F.lit("undated"))
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("string")
+
+    def _hadoop(self, path: str):
+        """A path with the file system it belongs to."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _parts(self) -> tuple[int, dict[str, str]]:
+        """Number of the newest complete list, and the folder of every part in it."""
+        pattern, files = self._hadoop(f"{self.path}/lists/*/_SUCCESS")
+        newest = max((int(f.getPath().getParent().getName()) for f in files.globStatus(pattern) or []), default=0)
+        if not newest:
+            return 0, {}
+        # One row for each part: as many as there are months or buckets.
+        return newest, {r.part: r.folder for r in self.spark.read.parquet(f"{self.path}/lists/{newest}").collect()}
+
+    def _publish(self, number: int, parts: dict[str, str]) -> None:
+        rows = self.spark.createDataFrame(sorted(parts.items()), "part string, folder string")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/lists/{number}")
+
+    def _read(self, parts: dict[str, str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/data/{folder}/{PART}={part}" for part, folder in parts.items()])
 
     def exists(self) -> bool:
-        return self._stored() is not None
+        return bool(self._parts()[0])
 
     def read(self) -> DataFrame:
-        """Current rows, without the bucket column."""
-        stored = self._stored()
-        if stored is None:
+        """Current rows. They stay readable during the next merge."""
+        number, parts = self._parts()
+        if not number:
             raise FileNotFoundError(self.path)
-        return stored.drop(BUCKET)
+        return self._read(parts)
 
     def reset(self, schema) -> None:
         """Create (or empty) the table with the given row schema."""
-        empty = self.spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
-        empty.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        folder = uuid.uuid4().hex
+        self.spark.createDataFrame([], schema).write.parquet(f"{self.path}/data/{folder}/{PART}={EMPTY}")
+        self._publish(self._parts()[0] + 1, {EMPTY: folder})
 
     def _latest_per_key(self, df: DataFrame) -> DataFrame:
         if self.order_by:
@@ -64,22 +84,32 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes`` into the table (creating it on first use)."""
-        changes = self._latest_per_key(changes).withColumn(BUCKET, self._bucket())
-        stored = self._stored()
-        if stored is None:
-            merged = changes
+        number, parts = self._parts()
+        changes = self._latest_per_key(changes).persist()
+        touched = [r[0] for r in changes.select(self._part()).distinct().collect()]
+        if not touched and number:
+            changes.unpersist()
+            return
+        old = {part: parts[part] for part in touched if part in parts}
+        merged = changes
+        if old:
+            stored = self._read(old)
+            merged = self._latest_per_key(stored.unionByName(changes)) if self.order_by else \
+                stored.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+        folder = uuid.uuid4().hex
+        if touched:
+            # Rebalanced at run time: a large part is written by many tasks.
+            merged.withColumn(PART, self._part()).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/data/{folder}")
         else:
-            columns = [c for c in stored.columns]
-            touched = changes.select(BUCKET).distinct()
-            # The touched buckets (one small column) steer partition pruning of the stored side.
-            old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-            incoming = changes.select(*columns)
-            if self.order_by:
-                merged = self._latest_per_key(old.unionByName(incoming))
-            else:
-                merged = old.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
-            # Cut the lineage so the touched partitions can be overwritten while being read.
-            merged = merged.select(*columns).checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
-
+            merged.write.parquet(f"{self.path}/data/{folder}/{PART}={EMPTY}")
+        changes.unpersist()
+        self._publish(number + 1, {**parts, **dict.fromkeys(touched or [EMPTY], folder)})
+        self._made.add(folder)
+        self._forget(old)
+
+    def _forget(self, old: dict[str, str]) -> None:
+        """Delete what the merge before this one replaced, as far as this object wrote it; readers may still use the rest."""
+        for path in self._replaced:
+            files = self._hadoop(path)
+            files[1].delete(files[0], True)
+        self._replaced = [f"{self.path}/data/{folder}/{PART}={part}" for part, folder in old.items() if folder in self._made]

@@ -62,6 +62,11 @@ def append_quality_events(events: DataFrame, path: str, logged_at: dt.datetime |
     return stamped
 
 
+def log_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def append_new_events(lasting: DataFrame, of_run: DataFrame, path: str, logged_at: dt.datetime) -> None:
     """Append the events that the log doesn't have yet, so that repeating a run adds nothing.
 
@@ -70,10 +75,8 @@ def append_new_events(lasting: DataFrame, of_run: DataFrame, path: str, logged_a
     """
     stamped = stamp_events(lasting, logged_at).withColumn("lasts", F.lit(True)).unionByName(
         stamp_events(of_run, logged_at).withColumn("lasts", F.lit(False)))
-    spark = stamped.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        logged = read_quality_log(spark, path).alias("old")
+    if log_exists(stamped.sparkSession, path):
+        logged = read_quality_log(stamped.sparkSession, path).alias("old")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("source", "event_type", "series_key")]
         stamped = stamped.alias("new").join(logged, [*same, F.expr("new.lasts or new.timestamp_utc = old.timestamp_utc")], "left_anti")
     write_table(stamped.drop("lasts"), path, mode="append")

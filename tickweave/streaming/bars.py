@@ -10,8 +10,7 @@ from tickweave.operators import quality as Q
 from tickweave.plans.incremental import current_bar_table
 from tickweave.sources.keyed import KeyedTable
 from tickweave.sources.landed import type_bars
-from tickweave.sources.sinks import append_quality_events
-from tickweave.streaming.sources import run_to_end
+from tickweave.sources.sinks import append_quality_events, log_exists, read_quality_log
 
 LATEST_ORDER = ["date", *S.DELIVERY_ORDER]
 
@@ -59,51 +58,52 @@ def maintain_latest_bar(deliveries: DataFrame, instruments: DataFrame, table_pat
 
 def maintain_quality_counts(deliveries: DataFrame, instruments: DataFrame, folder: str, checkpoint: str,
                             trigger: dict | None = None):
-    """Running record, null-close and distinct-date counts per series, with events as counts grow.
+    """Distinct records and null closes per series and date, with an event for every growth of a series' totals.
 
-    Exact copies are removed by streaming deduplication on (fetch_id, row_no)
-    (its state survives restarts), so a copy arriving in a later batch or
-    after a restart counts once. Two queries are started: records and nulls
-    per series, and distinct dates per series; surplus = records - dates.
+    The state holds the records of each day by (fetch_id, row_no), so a copy counts once whenever it arrives. A batch
+    merges its days into a table and compares the totals of its series with those announced in the log: what isn't
+    larger is not announced again, so a replayed batch adds no event and a stopped one is completed.
     """
-    spark = deliveries.sparkSession
-    typed = type_bars(deliveries, instruments)
-    counts = KeyedTable(spark, f"{folder}/record_counts", ["series_id"])
-    dates = KeyedTable(spark, f"{folder}/date_counts", ["series_id"])
-    log = f"{folder}/quality_log"
-    records = typed.dropDuplicates(["fetch_id", "row_no"]).groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("close").isNull()).alias("null_closes"))
-    per_date = typed.dropDuplicates(["series_id", "date"]).groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("dates"))
-
-    def upsert_records(batch: DataFrame, _epoch: int) -> None:
-        counts.merge(batch)
-        grown = batch.filter(F.col("null_closes") > 0).withColumnRenamed("null_closes", "n")
-        append_quality_events(Q.events_only(Q.as_events(
-            grown, S.SOURCE_MARKET_FEED, S.NULL_VALUES,
-            F.concat(F.col("n").cast("string"), F.lit(" null Close values detected")), S.RETAINED_FOR_REVIEW,
-            F.col("series_id"))), log)
-
-    def upsert_dates(batch: DataFrame, _epoch: int) -> None:
-        dates.merge(batch)
-        if counts.exists():
-            surplus = counts.read().join(batch, "series_id").select(
-                "series_id", (F.col("records") - F.col("dates")).alias("surplus"))
-            append_quality_events(Q.events_only(Q.check_duplicates(surplus)), log)
-
-    t = trigger or {"availableNow": True}
-    q1 = records.writeStream.outputMode("update").foreachBatch(upsert_records) \
-        .option("checkpointLocation", f"{checkpoint}/records").trigger(**t).start()
-    run_to_end(q1)
-    q2 = per_date.writeStream.outputMode("update").foreachBatch(upsert_dates) \
-        .option("checkpointLocation", f"{checkpoint}/dates").trigger(**t).start()
-    return q2
+    table = _day_counts(deliveries.sparkSession, folder)
+    record = F.struct("fetch_id", "row_no")
+    days = type_bars(deliveries, instruments).groupBy("series_id", "date").agg(
+        F.size(F.collect_set(record)).cast("long").alias("records"),
+        F.size(F.collect_set(F.when(F.col("close").isNull(), record))).cast("long").alias("null_closes"))
+
+    def upsert(batch: DataFrame, _epoch: int) -> None:
+        table.merge(batch)
+        touched = _totals(table.read().join(batch.select("series_id").distinct(), "series_id", "left_semi"))
+        _announce_growth(touched, f"{folder}/quality_log")
+
+    return days.writeStream.outputMode("update").foreachBatch(upsert) \
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _day_counts(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/day_counts", ["series_id", "date"], bucket_by=["series_id"])
+
+
+def _totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("series_id").agg(
+        F.sum("records").alias("records"), F.sum("null_closes").alias("null_closes"), F.sum(F.col("records") - 1).alias("surplus"))
+
+
+def announced_totals(events: DataFrame) -> DataFrame:
+    """Events of the log with the number their text starts with."""
+    return events.withColumn("total", F.regexp_extract("detail", "^[0-9]+", 0).cast("long"))
+
+
+def _announce_growth(totals: DataFrame, log: str) -> None:
+    nulls = Q.as_events(totals.filter("null_closes > 0"), S.SOURCE_MARKET_FEED, S.NULL_VALUES,
+                        F.concat(F.col("null_closes").cast("string"), F.lit(" null Close values detected")),
+                        S.RETAINED_FOR_REVIEW, F.col("series_id"))
+    events = announced_totals(nulls.unionByName(Q.events_only(Q.check_duplicates(totals))))
+    logged = announced_totals(read_quality_log(totals.sparkSession, log)).groupBy("series_key", "event_type").agg(
+        F.max("total").alias("known")) if log_exists(totals.sparkSession, log) else None
+    if logged is not None:
+        events = events.join(logged, ["series_key", "event_type"], "left").filter("known is null or total > known")
+    append_quality_events(Q.events_only(events), log)
 
 
 def quality_counts_table(spark: SparkSession, folder: str) -> DataFrame:
-    counts = KeyedTable(spark, f"{folder}/record_counts", ["series_id"]).read()
-    dates = KeyedTable(spark, f"{folder}/date_counts", ["series_id"]).read()
-    return counts.join(dates, "series_id").select(
-        "series_id", F.col("records").cast("long").alias("records"),
-        F.col("null_closes").cast("long").alias("null_closes"),
-        (F.col("records") - F.col("dates")).cast("long").alias("surplus"))
+    return _totals(_day_counts(spark, folder).read()).select("series_id", "records", "null_closes", "surplus")
