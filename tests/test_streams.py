@@ -109,7 +109,7 @@ def test_a_merge_that_stops_midway_changes_nothing(spark, monkeypatch):
     def rows(*days):
         return spark.createDataFrame([(k, dt.date(2026, m, 5), v) for k, m, v in days], "k string, date date, v int")
 
-    table = KeyedTable(spark, f"{work}/t", ["k", "date"], month_of="date")
+    table = KeyedTable(spark, f"{work}/t", ["k", "date"], dated_by="date", period="yyyy-MM")
     table.merge(rows(("a", 1, 1), ("a", 2, 2), ("b", 2, 3)))
     before = table.read()
     january = {f for f in before.inputFiles() if "2026-01" in f}

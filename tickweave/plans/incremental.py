@@ -24,12 +24,12 @@ WARMUP_ROWS = 19
 
 
 def current_bar_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], month_of="date",
+    return KeyedTable(spark, path, ["series_id", "date"], dated_by="date",
                       order_by=S.DELIVERY_ORDER)
 
 
 def curated_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], month_of="date")
+    return KeyedTable(spark, path, ["series_id", "date"], dated_by="date")
 
 
 def upsert_batches(table: KeyedTable, typed_bars: DataFrame, batch_of, batch_ids) -> None:

@@ -1,9 +1,9 @@
 """A keyed Parquet table that supports upserts (merge by key) without a table format.
 
-Rows lie in parts: one for each month of a date column, or a number of hash buckets. A merge reads the parts that
-the incoming rows touch and writes them anew into a folder of its own. A small list then names the folder of every
-part; readers follow the newest complete list, so a merge that stops midway changes nothing and can be repeated. With
-parts by month, a day's deliveries rewrite the last months however long the history is.
+Rows lie in parts: one for each period of a date column (a year, or yyyy-MM for months), or a number of hash buckets.
+A merge reads the parts that the incoming rows touch and writes them anew into a folder of its own. A small list then
+names the folder of every part; readers follow the newest complete list, so a merge that stops midway changes nothing
+and can be repeated. With parts by date, a day's deliveries rewrite the last period however long the history is.
 
 Merges are idempotent: with an ordering key the greater key wins, so a replayed batch changes nothing; without one
 the incoming rows replace stored rows of the same key, so replaying the same rows gives the same table.
@@ -24,20 +24,21 @@ EMPTY = "none"  # a part without rows, which keeps the columns of a new table
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys, bucket_by=None, buckets: int = 64,
-                 order_by=None, month_of: str | None = None):
+                 order_by=None, dated_by: str | None = None, period: str = "yyyy"):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.bucket_by = list(bucket_by or keys)
         self.buckets = buckets
         self.order_by = list(order_by) if order_by else None
-        self.month_of = month_of
+        self.dated_by = dated_by
+        self.period = period
         self._made: set[str] = set()
         self._replaced: list[str] = []
 
     def _part(self) -> "F.Column":
-        if self.month_of:
-            return F.coalesce(F.date_format(self.month_of, "yyyy-MM"), F.lit("undated"))
+        if self.dated_by:
+            return F.coalesce(F.date_format(self.dated_by, self.period), F.lit("undated"))
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("string")
 
     def _hadoop(self, path: str):
@@ -51,7 +52,7 @@ class KeyedTable:
         newest = max((int(f.getPath().getParent().getName()) for f in files.globStatus(pattern) or []), default=0)
         if not newest:
             return 0, {}
-        # One row for each part: as many as there are months or buckets.
+        # One row for each part: as many as there are periods or buckets.
         return newest, {r.part: r.folder for r in self.spark.read.parquet(f"{self.path}/lists/{newest}").collect()}
 
     def _publish(self, number: int, parts: dict[str, str]) -> None:
@@ -82,34 +83,38 @@ class KeyedTable:
             return keep_last(df, self.keys, self.order_by)
         return df.dropDuplicates(self.keys)
 
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write rows into a new folder and return it with its parts; a large part is written by many tasks."""
+        folder = uuid.uuid4().hex
+        rows.withColumn(PART, self._part()).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/data/{folder}")
+        self._made.add(folder)
+        path, files = self._hadoop(f"{self.path}/data/{folder}")
+        names = [f.getPath().getName() for f in files.listStatus(path)]
+        return folder, [name.removeprefix(f"{PART}=") for name in names if name.startswith(PART)]
+
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes`` into the table (creating it on first use)."""
         number, parts = self._parts()
-        changes = self._latest_per_key(changes).persist()
-        touched = [r[0] for r in changes.select(self._part()).distinct().collect()]
-        if not touched and number:
-            changes.unpersist()
+        # Written once before anything else needs them; parts that are new to the table are then complete.
+        incoming, touched = self._write(self._latest_per_key(changes))
+        if not touched:
+            if not number:
+                self.reset(changes.schema)
             return
+        now = dict.fromkeys(touched, incoming)
         old = {part: parts[part] for part in touched if part in parts}
-        merged = changes
         if old:
-            stored = self._read(old)
-            merged = self._latest_per_key(stored.unionByName(changes)) if self.order_by else \
-                stored.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
-        folder = uuid.uuid4().hex
-        if touched:
-            # Rebalanced at run time: a large part is written by many tasks.
-            merged.withColumn(PART, self._part()).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/data/{folder}")
-        else:
-            merged.write.parquet(f"{self.path}/data/{folder}/{PART}={EMPTY}")
-        changes.unpersist()
-        self._publish(number + 1, {**parts, **dict.fromkeys(touched or [EMPTY], folder)})
-        self._made.add(folder)
-        self._forget(old)
-
-    def _forget(self, old: dict[str, str]) -> None:
+            stored, new = self._read(old), self._read(dict.fromkeys(old, incoming))
+            merged = self._latest_per_key(stored.unionByName(new)) if self.order_by else \
+                stored.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+            now |= dict.fromkeys(old, self._write(merged)[0])
+        self._publish(number + 1, {**parts, **now})
+        self._forget(old, dict.fromkeys(old, incoming))
+
+    def _forget(self, *replaced: dict[str, str]) -> None:
         """Delete what the merge before this one replaced, as far as this object wrote it; readers may still use the rest."""
         for path in self._replaced:
             files = self._hadoop(path)
             files[1].delete(files[0], True)
-        self._replaced = [f"{self.path}/data/{folder}/{PART}={part}" for part, folder in old.items() if folder in self._made]
+        self._replaced = [f"{self.path}/data/{folder}/{PART}={part}" for parts in replaced
+                          for part, folder in parts.items() if folder in self._made]
