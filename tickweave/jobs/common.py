@@ -13,6 +13,9 @@ from tickweave.sources.landed import landed_columns, read_landed
 AS_OF = dt.date(2026, 6, 12)
 LOOKBACK_DAYS = 90
 BUFFER_DAYS = 10
+# Missed runs that are caught up together, each with a longer window.
+CATCH_UP_DATES = [AS_OF - dt.timedelta(days=n) for n in (4, 3, 2, 1, 0)]
+CATCH_UP_DAYS = 180
 # Run time stamped on logged events.
 LOGGED_AT = dt.datetime(2026, 6, 12, 2, 0, 0, tzinfo=dt.timezone.utc)
 # Split between the initial build and the incremental refresh.

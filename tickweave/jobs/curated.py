@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import rates as rate_jobs
-from tickweave.jobs.common import AS_OF, INCREMENTAL_CUTOFF, LOGGED_AT, LOOKBACK_DAYS, BUFFER_DAYS, Tables, folder
+from tickweave.jobs.common import (AS_OF, BUFFER_DAYS, CATCH_UP_DATES, CATCH_UP_DAYS, INCREMENTAL_CUTOFF, LOGGED_AT,
+                                   LOOKBACK_DAYS, Tables, folder)
 from tickweave.operators import quality as Q
 from tickweave.operators import report as R
 from tickweave.operators.approx import volatility_quantiles
 from tickweave.operators.bars import lookback_bounds
 from tickweave.operators.dedup import surplus_per_key
-from tickweave.plans import audit, curate, incremental, rates, refresh
+from tickweave.plans import audit, catch_up, curate, incremental, rates, refresh
 from tickweave.plans.report import market_report as build_report
 from tickweave.sources.landed import read_feed_bars as typed_feed_bars, type_bars
 from tickweave.sources.pages import page_table_status
@@ -113,6 +114,20 @@ SELECT series_id, date, rate, change_bps, CASE WHEN change_bps < 0 THEN 'Cut' EL
 FROM ({LAST_NON_NULL_CHANGE_SQL}) WHERE abs(change_bps) >= 25
 """
 
+def standing_sql(as_of) -> str:
+    """Latest row of every series in one run of the longer window."""
+    start, _ = lookback_bounds(as_of, CATCH_UP_DAYS, BUFFER_DAYS)
+    run = DAILY_REFRESH_SQL.replace("2026-03-04", str(start)).replace("2026-06-12", str(as_of))
+    return f"""
+SELECT DATE '{as_of}' AS as_of, series_id, bars, date AS as_at, close, rate, volatility_14d_ann, s[1] AS status
+FROM (SELECT *, {RAG_CASE_SQL.replace("v ", "volatility_14d_ann ").replace("(v)", "(volatility_14d_ann)")} AS s,
+             count(*) OVER (PARTITION BY series_id) AS bars FROM ({run}))
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date DESC) = 1
+"""
+
+
+CATCH_UP_SQL = " UNION ALL ".join(f"({standing_sql(day)})" for day in CATCH_UP_DATES)
+
 STATUS_SUMMARY_SQL = f"""
 SELECT series_id, as_at, close, rate, volatility_14d_ann, s[1] AS status, s[2] AS label, s[3] AS colour,
        'Data as at ' || coalesce(strftime(as_at, '%d %b %Y'), 'n/a') || '  |  ' || series_id || ': '
@@ -354,6 +369,15 @@ def daily_refresh_quality_log(spark: SparkSession, root: str) -> DataFrame:
     return read_quality_log(spark, paths.quality_log)
 
 
+def catch_up_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh several missed run dates in one pass, each with its own tables, and show where every series stood."""
+    t = Tables(spark, root)
+    out = folder(spark, "catch_up_refresh")
+    return catch_up.catch_up(t.feed_bars, t.instruments, t.rate_pages, t.fetch_attempts, CATCH_UP_DATES,
+                             refresh.RefreshPaths.under(out), f"{out}/coverage", CATCH_UP_DAYS, BUFFER_DAYS,
+                             t.columns("feed_bars"))
+
+
 def incremental_curate(spark: SparkSession, root: str) -> DataFrame:
     """Build the gap-filled curated table from deliveries before the cutoff, then refresh it incrementally."""
     t = Tables(spark, root)

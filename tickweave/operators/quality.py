@@ -78,6 +78,12 @@ def check_nulls(bars: DataFrame, col: str = "close", key: str = "series_id", sou
                 disposition: str = S.RETAINED_FOR_REVIEW, label: str = "Close") -> DataFrame:
     """``NULL_VALUES`` per key with null values in ``col``, counted; the rows are kept."""
     counts = bars.groupBy(key).agg(F.count_if(F.col(col).isNull()).alias("n")).filter(F.col("n") > 0)
+    return null_events(counts, key, source, disposition, label)
+
+
+def null_events(counts: DataFrame, key: str = "series_id", source: str = S.SOURCE_MARKET_FEED,
+                disposition: str = S.RETAINED_FOR_REVIEW, label: str = "Close") -> DataFrame:
+    """``NULL_VALUES`` per key from its number ``n`` of null values."""
     return as_events(counts, source, S.NULL_VALUES,
                      F.concat(F.col("n").cast("string"), F.lit(f" null {label} values detected")),
                      disposition, F.col(key), extra=[F.col("n").cast("long").alias("n")])

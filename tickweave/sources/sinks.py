@@ -28,6 +28,23 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     writer.save(path)
 
 
+def replace_parts(df: DataFrame, path: str, key: str, values, sort_within=()) -> DataFrame:
+    """Replace the partitions of ``key`` for the given values, leave all others, and return the new ones.
+
+    Every row's ``key`` must be one of ``values``. A value without rows gets an empty partition, so that nothing of
+    an earlier write is left there.
+    """
+    rows = Observation()
+    counted = df.observe(rows, *[F.count_if(F.col(key) == F.lit(v)).alias(str(v)) for v in values])
+    # Sorted by key as well, so that each task writes one file at a time.
+    counted.sortWithinPartitions(key, *sort_within).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    for v in values:
+        if not rows.get[str(v)]:
+            write_table(df.sparkSession.createDataFrame([], df.drop(key).schema), f"{path}/{key}={v}")
+    return df.sparkSession.read.schema(df.schema).parquet(path).filter(F.col(key).isin(list(values)))
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
