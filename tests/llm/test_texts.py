@@ -110,6 +110,18 @@ def test_numbers_beside_others_are_found(spark):
     assert dict(rows) == texts
 
 
+def test_many_matches_in_one_text_keep_their_places_and_context(spark, monkeypatch):
+    # All addresses and numbers are made up for the test.
+    text = " ".join(f"é{i}@b.org {'call ' * (i % 3 == 0)}555-010-{1000 + i} 🎉{'x' * (i % 50)} DE89370400440532013000" for i in range(500))
+    spans = f"{private_data.joined_spans('spans')} as spans"
+    found = []
+    for block in (40, 256, 100_000):
+        monkeypatch.setattr(private_data, "BLOCK", block)
+        found.append(private_data.find_private_data(frame(spark, [text])).selectExpr("base", spans).head())
+    assert found[0] == found[1] == found[2]
+    assert len(found[0].base) == 500 and found[0].spans.count("iban") == 500 and found[0].spans.count("phone") >= 167
+
+
 def plain_counts(text):
     words = [w for w in SPACE.split(text) if w]
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]

@@ -35,6 +35,8 @@ MOD_97 = """aggregate(transform(split(concat(substring(replace(x.text, ' ', ''),
     c -> if(c between '0' and '9', int(c), ascii(c) - 55)), 0,
     (n, d) -> (n * if(d > 9, 100, 10) + d) % 97) = 1"""
 NEAR = 40
+# Matches placed together; at least NEAR.
+BLOCK = 256
 CARD_WORDS = "card|credit|visa|amex|carte|karte|tarjeta"
 PHONE_WORDS = "phone|call|tel|fax|mobile|telefon|appel|llam"
 
@@ -63,21 +65,36 @@ def _matches(text: str, holds: str, pattern: str) -> str:
     return f"if(contains({text}, '{holds}'), {found}, cast(array() as array<string>))"
 
 
-def _placed(text: str, hits: str, pattern: str) -> str:
-    """SQL for the matches as structs of start, end, text and the words before; offsets count code points."""
-    empty = "cast(array() as array<struct<start:int,end:int,text:string,near:string>>)"
+def _gaps(text: str, hits: str, pattern: str) -> str:
+    """SQL array of the matches, each with the gap before it: lengths, the match, and the end of the gap."""
     # A match that looks ahead only is part of the gap after it. The blank in front gives one at the very start a gap too.
-    ahead = pattern == IBAN
-    text, at, passed = (f"concat(' ', {text})", -1, "''") if ahead else (text, 0, "x.text")
-    return f"""if(size({hits}) = 0, {empty}, aggregate(
+    text = f"concat(' ', {text})" if pattern == IBAN else text
+    return f"""if(size({hits}) = 0, cast(array() as array<struct<gap:int,n:int,text:string,near:string>>), slice(
         zip_with({hits}, split({text}, {_sql(pattern)}, -1), (hit, gap) -> struct(
-            char_length(gap) as gap, char_length(hit) as n, hit as text, right(gap, {NEAR}) as near)),
-        struct({at} as at, '' as near, {empty} as found),
-        (a, x) -> if(x.text is null, a, struct(
-            a.at + x.gap + {0 if ahead else 'x.n'} as at, right(concat(a.near, x.near, {passed}), {NEAR}) as near,
+            char_length(gap) as gap, char_length(hit) as n, hit as text, right(gap, {NEAR}) as near)), 1, size({hits})))"""
+
+
+def _blocks(gaps: str, pattern: str) -> str:
+    """SQL for the matches in blocks, placed from the start of their block, so that no long array grows step by step."""
+    n, passed = ("0", "''") if pattern == IBAN else ("x.n", "x.text")
+    empty = "cast(array() as array<struct<start:int,end:int,text:string,near:string>>)"
+    # Every match moves the place by a character or more, so NEAR matches hold all the context that a block needs.
+    before = f"""if(b = 0, '', aggregate(slice({gaps}, b * {BLOCK} + 1 - {NEAR}, {NEAR}), '',
+        (near, x) -> right(concat(near, x.near, {passed}), {NEAR})))"""
+    return f"""if(size({gaps}) = 0, null, transform(sequence(0, (size({gaps}) - 1) div {BLOCK}), b -> aggregate(
+        slice({gaps}, b * {BLOCK} + 1, {BLOCK}), struct(0 as at, {before} as near, {empty} as found),
+        (a, x) -> struct(
+            a.at + x.gap + {n} as at, right(concat(a.near, x.near, {passed}), {NEAR}) as near,
             concat(a.found, array(struct(a.at + x.gap as start, a.at + x.gap + x.n as end, x.text as text,
-                lower(right(concat(a.near, x.near), {NEAR})) as near))) as found)),
-        a -> a.found))"""
+                lower(right(concat(a.near, x.near), {NEAR})) as near))) as found))))"""
+
+
+def _placed(blocks: str, pattern: str) -> str:
+    """SQL for all matches as structs of start, end, text and the words before; offsets count code points."""
+    starts = f"""aggregate({blocks}, struct({-1 if pattern == IBAN else 0} as at, cast(array() as array<int>) as starts),
+        (a, b) -> struct(a.at + b.at as at, concat(a.starts, array(a.at)) as starts), a -> a.starts)"""
+    return f"""coalesce(flatten(zip_with({blocks}, {starts}, (b, at) -> transform(b.found, x -> struct(
+        x.start + at as start, x.end + at as end, x.text as text, x.near as near)))), array())"""
 
 
 def find_private_data(docs: DataFrame, least_score: float = 0.8) -> DataFrame:
@@ -93,7 +110,9 @@ def find_private_data(docs: DataFrame, least_score: float = 0.8) -> DataFrame:
     out = pack(docs).withColumn("_text", F.expr("coalesce(row.text, '')"))
     rules = [(f"_r{i}", *r) for i, r in enumerate([*BASE_RULES, *MORE_RULES])]
     out = out.withColumns({f"{c}h": F.expr(_matches("_text", r[1], r[2])) for c, *r in rules})
-    out = out.withColumns({c: F.expr(_placed("_text", f"{c}h", r[2])) for c, *r in rules})
+    out = out.withColumns({f"{c}g": F.expr(_gaps("_text", f"{c}h", r[2])) for c, *r in rules})
+    out = out.withColumns({f"{c}b": F.expr(_blocks(f"{c}g", r[2])) for c, *r in rules})
+    out = out.withColumns({c: F.expr(_placed(f"{c}b", r[2])) for c, *r in rules})
 
     def confirmed(c, kind, _, __, valid, score=1.0, words=None):
         worth = f"{score}" + (f" + if(x.near rlike '{words}', 0.4, 0.0)" if words else "")
