@@ -67,6 +67,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted({rows[i] for i in (0, 3, 5, 7, 8, 9)}, key=str)
 
 
+def test_meeting_places_grow_with_the_fingerprints():
+    assert simhash.parity_groups(0, 2) == 12
+    for prints in (10 ** 6, 10 ** 8, 10 ** 10):
+        groups = simhash.parity_groups(prints, 2)
+        sent = prints * len(simhash.Ball(2, groups).flips)
+        assert sent / 2 ** groups <= simhash.AT_PLACE
+
+
 def test_small_passes_meet_alike():
     rnd = np.random.default_rng(5)
     prints = rnd.integers(0, 2**63, 40).astype(np.uint64)

@@ -32,5 +32,6 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         done.append(graph)
     labels = scratch.save(labels)
     scratch.drop(*done)
-    least = labels.groupBy("label").agg(F.min("node").alias("component"))
+    # Written first, so that Spark knows its size and can split a large component on the other side of the join.
+    least = scratch.save(labels.groupBy("label").agg(F.min("node").alias("component")))
     return labels.join(least, "label").select("node", "component")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickweave.llm.tables import pack
+from tickweave.llm.tables import Scratch, pack
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None, evenness: float) -> DataFrame:
@@ -54,7 +54,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, evenness: flo
     partition is sorted. Sources missing in given ``weights`` are left out; a null source is a source.
     Repeated rows draw alike. Empty texts take part. An empty table gives an empty result.
     """
-    steps = poisson_steps(repetition_rates(docs, weights, evenness)).withColumnRenamed("source", "_source")
+    # Written first: Spark then knows that the table is small, and doesn't shuffle the texts by source to join it.
+    steps = Scratch(docs.sparkSession, "mixing").save(
+        poisson_steps(repetition_rates(docs, weights, evenness)).withColumnRenamed("source", "_source"))
     packed = pack(docs).withColumn("source", F.col("row.source"))
     draw = F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.char_length("row.text"))
     chance = F.shiftrightunsigned(draw, 11) / F.lit(float(2 ** 53))

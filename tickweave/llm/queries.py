@@ -26,7 +26,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return simhash.group_near_duplicates(docs).select("row.doc_id", "fingerprint", "component_id")
+    return simhash.group_near_duplicates(docs, keep_text=False).select("row.doc_id", "fingerprint", "component_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

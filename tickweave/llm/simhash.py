@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,8 @@ from tickweave.llm.forest import smallest_linked
 from tickweave.llm.tables import Scratch, pack
 
 SEED = 42
-
+# Fingerprints that a meeting place gets on average, at most.
+AT_PLACE = 20_000
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -100,10 +102,18 @@ def meet(prints: np.ndarray, place: int, ball: Ball, distance: int, at_once: int
     return prints[child].view(np.int64), prints[label[child]].view(np.int64)
 
 
-def _components(packed: DataFrame, scratch: Scratch, distance: int, groups: int) -> DataFrame:
+def parity_groups(prints: int, radius: int) -> int:
+    """Groups of bits that make enough meeting places for a number of fingerprints, 12 at least."""
+    groups = 12
+    while prints * sum(comb(groups, k) for k in range(radius + 1)) > AT_PLACE << groups:
+        groups += 1
+    return groups
+
+
+def _components(packed: DataFrame, scratch: Scratch, distance: int) -> DataFrame:
     """Component and its smallest ``doc_id`` of every fingerprint, as (``print``, ``component``, ``component_id``)."""
-    ball = Ball(distance // 2, groups)
-    prints = packed.groupBy("print").agg(F.min("row.doc_id").alias("first_id"))
+    prints = scratch.save(packed.groupBy("print").agg(F.min("row.doc_id").alias("first_id")))
+    ball = Ball(distance // 2, parity_groups(prints.count(), distance // 2))
 
     def send(batches):
         ways = np.array(list(ball.flips), dtype=np.int64)
@@ -125,40 +135,43 @@ def _components(packed: DataFrame, scratch: Scratch, distance: int, groups: int)
     labels = connected_components(links, scratch)
     grouped = prints.join(labels, prints["print"] == labels["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that Spark knows its size and can split large components on the other side of the join.
+    least = scratch.save(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return grouped.join(least, "component").select("print", "component", "component_id")
 
 
-def _printed(docs: DataFrame, scratch: Scratch, shingle: int) -> DataFrame:
+def _printed(docs: DataFrame, scratch: Scratch, shingle: int, keep_text: bool = True) -> DataFrame:
     """Write the documents as ``row`` with their fingerprint (``print``) and a number of their own (``at``)."""
     @F.pandas_udf("bigint")
     def printed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
     packed = pack(docs).withColumn("print", printed(F.coalesce("row.text", F.lit(""))))
+    if not keep_text:
+        packed = packed.withColumn("row", F.col("row").dropFields("text"))
     return scratch.save(packed.withColumn("at", F.monotonically_increasing_id()))
 
 
-def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, groups: int = 12) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, keep_text: bool = True) -> DataFrame:
     """Give every document its fingerprint and the component of near-duplicates it belongs to.
 
     Fingerprints link if at most ``distance`` (an even number) of 64 bits differ. Every fingerprint emits all
     variants within half that distance, so two that link always share one. Returns ``row`` (the columns of
-    ``docs``), ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable.
+    ``docs``), ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable. Without
+    ``keep_text`` the texts are read once and neither stored nor shuffled; ``docs`` then needs a column beside them.
 
     Texts with fewer words than a shingle count as one shingle; null, empty and blank texts have fingerprint
     zero and link like any other. Exact copies are one fingerprint, so large groups of copies cost nothing
-    more. Null ids are never the smallest unless a component has no other. For corpora beyond some billion
-    fingerprints raise ``groups``: more and smaller meeting places.
+    more. Null ids are never the smallest unless a component has no other. An empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
-    packed = _printed(docs, scratch, shingle)
-    grouped = _components(packed, scratch, distance, groups)
+    packed = _printed(docs, scratch, shingle, keep_text)
+    grouped = _components(packed, scratch, distance)
     return packed.join(grouped, "print").select(
         "row", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, groups: int = 12) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Exactly one document of every group of near-duplicates: one with the smallest ``doc_id``.
 
     Of rows that share this id, and of groups without any id, the first row as read stays.
@@ -166,7 +179,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4,
     scratch = Scratch(docs.sparkSession, "simhash")
     packed = _printed(docs, scratch, shingle)
     grouped = packed.select("at", "print", F.col("row.doc_id").alias("doc_id")).join(
-        _components(packed, scratch, distance, groups), "print")
+        _components(packed, scratch, distance), "print")
     # Chosen by number, so that texts are shuffled once at most.
     first = grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("at").alias("at"))
     return packed.join(first, "at", "left_semi").select("row.*")
