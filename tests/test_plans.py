@@ -9,6 +9,7 @@ from tests.conftest import tables_dir
 from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
+from tickweave.operators.bars import flatten_ticker_objects
 from tickweave.plans import curate, rates
 from tickweave.sources.landed import read_landed
 
@@ -67,3 +68,23 @@ def test_series_do_not_affect_each_other(spark):
     _, ra = spark_rows(alone.select(*S.CURATED_COLUMNS))
     _, rb = spark_rows(together.select(*S.CURATED_COLUMNS))
     assert_same_rows(ra, rb)
+
+
+def test_stage_counts_scan_the_feed_once_and_equal_the_stages(spark):
+    root = tables_dir("odd")
+    counts = curated.stage_row_counts(spark, root)
+    assert _plan(counts).count("fetched_at") == 0 and len(re.findall(r"Scan parquet", _plan(counts))) == 2  # feed, instruments
+    stages = {"landed": bar_jobs.read_feed_bars, "lookback": bar_jobs.select_lookback, "deduplicated": bar_jobs.dedupe_keep_last,
+              "curated": curated.curate_market_series, "report": curated.trailing_days}
+    expected = [(name, r.series_id, r["count"]) for name, job in stages.items() for r in job(spark, root).groupBy("series_id").count().collect()]
+    assert sorted(map(tuple, counts.collect())) == sorted(expected)
+
+
+def test_wide_rows_are_flattened_without_a_column_per_ticker(spark):
+    rows = [("2026-01-02", '{"A": 1.5, "B.X": null, "C d": 3}', '{"A": 7, "C d": 9007199254740993}'),
+            ("2026-01-03", '{"B.X": 2.5}', '{"B.X": "none"}'), ("2026-01-04", "{}", None)]
+    wide = spark.createDataFrame(rows, "date string, close string, volume string").select(
+        "date", F.parse_json("close").alias("close"), F.parse_json("volume").alias("volume"))
+    long = flatten_ticker_objects(wide, {"close": "double", "volume": "bigint"})
+    assert sorted(map(tuple, long.collect())) == [
+        ("2026-01-02", "A", 1.5, 7), ("2026-01-02", "C d", 3.0, 9007199254740993), ("2026-01-03", "B.X", 2.5, None)]

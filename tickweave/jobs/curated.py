@@ -282,16 +282,9 @@ def approx_volatility_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per series after each stage of the flow."""
     t = Tables(spark, root)
-    typed = typed_feed_bars(t.feed_bars, t.instruments)
-    current = curate.current_bars(t.feed_bars, t.instruments)
-    cur = curate.curate(current, rates.decisions_from_pages(t.rate_pages))
-    stages = [("landed", typed), ("lookback", bar_jobs.select_lookback(spark, root)),
-              ("deduplicated", current), ("curated", cur), ("report", R.trailing_days(cur))]
-    out = None
-    for name, df in stages:
-        c = R.row_counts(name, df)
-        out = c if out is None else out.unionByName(c)
-    return out
+    start, end = lookback_bounds(AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)
+    return R.stage_row_counts(typed_feed_bars(t.feed_bars, t.instruments),
+                              (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
 
 
 def run_events(spark: SparkSession, root: str, series_only: bool = False) -> DataFrame:

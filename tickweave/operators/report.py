@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.formatting import format_change_bps, format_date, format_level, format_percent, format_rate
@@ -106,5 +106,19 @@ def status_history(curated: DataFrame, keys=("series_id",)) -> DataFrame:
     return st.groupBy(*keys, F.year("date").alias("year"), "status").agg(F.count(F.lit(1)).alias("days"))
 
 
-def row_counts(stage: str, df: DataFrame, key: str = "series_id") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), key, "rows")
+def stage_row_counts(bars: DataFrame, in_lookback: Column, days: int = 90, key: str = "series_id") -> DataFrame:
+    """Rows per series after each stage of the flow, from one pass over all delivered bars.
+
+    Deliveries are counted by day before they are shuffled. A day with deliveries gives one current bar; the
+    curated table only adds columns to these, and the report keeps the last ``days`` calendar days of them.
+    Stages without rows for a series are left out.
+    """
+    by_day = bars.groupBy(key, "date").agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(in_lookback).alias("lookback"))
+    recent = F.col("date") >= F.date_sub(F.max("date").over(Window.partitionBy(key)), days)
+    counts = by_day.withColumn("recent", recent).groupBy(key).agg(
+        F.sum("landed").alias("landed"), F.sum("lookback").alias("lookback"), F.count(F.lit(1)).alias("current"),
+        F.count_if("recent").alias("report"))
+    stages = {"landed": "landed", "lookback": "lookback", "deduplicated": "current", "curated": "current", "report": "report"}
+    rows = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(c).alias("rows")) for stage, c in stages.items()])
+    return counts.select(key, F.inline(rows)).filter("rows > 0").select("stage", key, "rows")
