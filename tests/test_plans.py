@@ -9,7 +9,7 @@ from tests.conftest import tables_dir
 from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
-from tickweave.operators.bars import flatten_ticker_objects
+from tickweave.operators.bars import flatten_ticker_columns, flatten_ticker_objects
 from tickweave.plans import curate, rates
 from tickweave.sources.landed import read_landed
 
@@ -88,3 +88,13 @@ def test_wide_rows_are_flattened_without_a_column_per_ticker(spark):
     long = flatten_ticker_objects(wide, {"close": "double", "volume": "bigint"})
     assert sorted(map(tuple, long.collect())) == [
         ("2026-01-02", "A", 1.5, 7), ("2026-01-02", "C d", 3.0, 9007199254740993), ("2026-01-03", "B.X", 2.5, None)]
+
+
+def test_copies_are_removed_without_sorting_the_feed(spark):
+    assert "SortAggregate" not in _plan(bar_jobs.read_feed_bars(spark, tables_dir("sf0.001")))
+
+
+def test_struct_columns_with_a_value_per_ticker_are_flattened(spark):
+    wide = spark.sql("""select date'2026-01-02' as date, named_struct('A', 1.5D, 'B', 2.5D) as close,
+                               named_struct('A', 7L, 'C', cast(null as bigint)) as volume""")
+    assert sorted(tuple(r)[1:] for r in flatten_ticker_columns(wide).collect()) == [("A", 1.5, 7), ("B", 2.5, None)]

@@ -237,7 +237,8 @@ def rolling_volatility_14d(spark: SparkSession, root: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Trading days per policy rate: dates on which some series following it has a bar."""
-    return curate.trading_calendar(dedupe_keep_last(spark, root))
+    t = Tables(spark, root)
+    return curate.delivered_calendar(t.feed_bars, t.instruments)
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:

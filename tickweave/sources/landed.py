@@ -30,9 +30,10 @@ def landed_columns(spark: SparkSession, root: str, name: str) -> list[str]:
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
     """One row per delivered record: copies of a batch landed twice (same fetch_id, row_no) count once.
 
-    A hash aggregate on (fetch_id, row_no); copies collapse map-side before the shuffle.
+    Copies also share their series. With this text column among the keys, Spark can aggregate by hash instead of
+    sorting the feed; copies collapse map-side before the shuffle.
     """
-    return feed.dropDuplicates(["fetch_id", "row_no"])
+    return feed.dropDuplicates(["fetch_id", "row_no", "series_id"])
 
 
 def type_bars(feed: DataFrame, instruments: DataFrame) -> DataFrame:
