@@ -1,19 +1,22 @@
 """CSV interchange, curated sink round trips, observed counts and the valid/reject split."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
-from tickweave.jobs import curated
+from tickweave.jobs import bars, curated
+from tickweave.operators.bars import lookback_bounds
 from tickweave.operators.dedup import keep_last
 from tickweave.operators.quality import PipelineHalted, split_valid
 from tickweave.plans.files import curate_csv_files
 from tickweave.sources.files import read_bars_csv, read_curated, read_rates_csv
-from tickweave.sources.sinks import read_quality_log, write_curated, write_observed
+from tickweave.sources.sinks import read_quality_log, write_archive, write_curated, write_observed
 
 # Made-up downloads for the test: columns in the vendor's order, a repeated last day, a null close.
 BARS_CSV = """date,Close,High,Low,Open,Volume
@@ -77,6 +80,21 @@ def test_curated_round_trips_through_csv_and_parquet(spark):
         assert_same_rows(a, b, rel=1e-15, abs_tol=0.0)
 
 
+def test_a_lookback_scan_needs_few_row_groups_of_the_archive(spark):
+    path = tempfile.mkdtemp()
+    write_archive(bars.read_feed_bars(spark, tables_dir("sf0.01")), path, row_group_bytes=64 * 1024)
+    start, end = lookback_bounds("2026-06-12")
+    needed = groups = 0
+    for file in glob.glob(f"{path}/*.parquet"):
+        meta = ParquetFile(file).metadata
+        at = [meta.schema.column(i).name for i in range(meta.num_columns)].index("date")
+        for g in range(meta.num_row_groups):
+            held = meta.row_group(g).column(at).statistics
+            groups += 1
+            needed += held.min < end and held.max >= start
+    assert groups >= 20 and 0 < needed <= groups / 5
+
+
 def test_write_observed_counts_during_the_write(spark):
     cur = curated.curated_rows(spark, tables_dir("sf0.001"))
     out = tempfile.mkdtemp(prefix="tickweave-obs-") + "/t"

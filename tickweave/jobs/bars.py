@@ -16,7 +16,7 @@ from tickweave.operators.dedup import surplus_per_key
 from tickweave.operators.windows import series_window, log_return, rolling_mean, rolling_volatility
 from tickweave.plans import audit, curate, incremental, ingest
 from tickweave.sources.landed import distinct_deliveries, landed_columns, read_feed_bars as typed_feed_bars
-from tickweave.sources.sinks import append_quality_events, read_quality_log, write_table
+from tickweave.sources.sinks import append_quality_events, read_quality_log, write_archive, write_table
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -------------------
 
@@ -279,3 +279,10 @@ def upsert_raw_bars(spark: SparkSession, root: str) -> DataFrame:
     table.reset(typed.select(*S.CURRENT_BAR_COLUMNS, "rate_id").schema)
     incremental.upsert_batches(table, typed, year, years)
     return table.read().select(*S.CURRENT_BAR_COLUMNS)
+
+
+def archived_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every delivered bar by month and series, and read the lookback window back from the archive."""
+    path = f"{folder(spark, 'archived_lookback')}/bars"
+    write_archive(read_feed_bars(spark, root), path)
+    return in_lookback(spark.read.parquet(path), AS_OF, LOOKBACK_DAYS, BUFFER_DAYS)

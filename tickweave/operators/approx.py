@@ -23,8 +23,16 @@ def volatility_quantiles(values: DataFrame, group: str = "exchange", col: str =
 
 
 def bar_coverage(bars: DataFrame, group=("exchange",), rsd: float = 0.01) -> DataFrame:
-    """Per group and year: approximate distinct series-days (HyperLogLog++), exact deliveries and series."""
-    return bars.groupBy(*group, F.year("date").alias("year")).agg(
+    """Per group and year: approximate distinct series-days (HyperLogLog++), exact deliveries and series.
+
+    Series are counted apart: in one aggregate with the sketches, every series would send a sketch of its own.
+    """
+    keys = [*group, "year"]
+    dated = bars.withColumn("year", F.year("date"))
+    days = dated.groupBy(*keys).agg(
         F.approx_count_distinct(F.xxhash64("series_id", "date"), rsd).alias("series_days"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("series_id").alias("series"))
+        F.count(F.lit(1)).alias("deliveries"))
+    series = dated.select(*keys, "series_id").distinct().groupBy(*keys).agg(F.count("series_id").alias("series"))
+    d, s = days.alias("d"), series.alias("s")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    return d.join(s, same).select("d.*", "s.series")

@@ -113,6 +113,17 @@ def write_curated(df: DataFrame, path: str, fmt: str = "parquet", keys=("series_
     write_table(out, path, fmt=fmt)
 
 
+def write_archive(df: DataFrame, path: str, row_group_bytes: int = 128 * 1024 * 1024) -> None:
+    """Overwrite a table of dated rows so that scans of a few months or series skip most of it.
+
+    Rows are ranged by month and series together: each file holds few months and, of a large month, few series. Their
+    bounds in the file footers let a scan with a literal date or series filter leave out whole files and row groups.
+    """
+    order = [F.trunc("date", "month"), F.col("series_id")]
+    out = df.repartitionByRange(*order).sortWithinPartitions(*order, "date")
+    out.write.mode("overwrite").option("parquet.block.size", row_group_bytes).parquet(path)
+
+
 def write_observed(df: DataFrame, path: str, name: str = "rows", fmt: str = "parquet") -> dict:
     """Overwrite a table and return its row count, gathered during the write itself (no second job)."""
     obs = Observation(name)
