@@ -195,3 +195,11 @@ def test_licenses_are_found_with_their_spans(spark):
     n = len(ODD_TEXTS)
     assert [(r.doc_id, r.license) for r in rows] == [(n, "GPL-3.0"), (n + 1, "MIT"), (n + 3, "GPL-3.0"), (n + 3, "Apache-2.0")]
     assert texts[n][rows[0].start:rows[0].end] == notice.rstrip(".") and rows[0].coverage == 1
+
+
+def test_empty_tables_give_empty_results(spark):
+    empty = frame(spark, ["a"]).filter("false")
+    assert private_data.find_private_data(empty).isEmpty()
+    assert bpe.encode_texts(empty, RANKS).isEmpty()
+    assert licenses.find_licenses(empty).isEmpty()
+    assert mixing.mix_sources(empty).isEmpty()
