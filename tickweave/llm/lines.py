@@ -1,23 +1,26 @@
 """Drops lines that nearly repeat another line of the corpus.
 
-Signatures of character shingles propose pairs, exact Jaccard similarity confirms them, and one line of
+Signatures of short windows propose pairs, exact Jaccard similarity of character shingles confirms them, and one line of
 every component of similar lines stays. Everything is a DataFrame expression: shingles are exploded and
 reduced to their minima inside the scan's tasks, so they are never shuffled.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.components import connected_components
 from tickweave.llm.tables import Scratch, pack
 
-# A signature has 32 minima and 16 bands of seven of them: unrelated lines, which share up to a quarter of their short
-# shingles, hardly ever agree in seven minima.
-MINIMA = 32
-BAND = (0, 7, 10, 14, 25, 30, 31)
-BANDS = [[(place + 2 * shift) % MINIMA for place in BAND] for shift in range(16)]
+# A signature has 12 minima over windows of ten bytes. Lines meet if two minima of the same group of four agree: a few changed
+# characters leave many windows whole, while unrelated lines hardly ever share two.
+MINIMA = 12
+WINDOW = 10
+BANDS = [pair for group in range(0, MINIMA, 4) for pair in combinations(range(group, group + 4), 2)]
+SHORT = 16  # characters; shorter lines have few windows
 WORDS = 16  # of 64 parities each; a power of two
 HUBS = (8, 32)  # by pass
 BLANK = "[\\\\x20\\\\x09-\\\\x0D]*"
@@ -32,17 +35,35 @@ def _hashed(encoded: str, i: str, size: int) -> str:
     return f"xxhash64(substring({encoded}, 4 * {i} + 1, {4 * size}))"  # four bytes a character: no search for its place
 
 
-def signatures(lines: DataFrame, size: int) -> DataFrame:
-    """Least hash of every line's shingles under each of MINIMA orders, by ``line_id``.
+def signatures(lines: DataFrame) -> DataFrame:
+    """Least hash of every line's windows under each of MINIMA orders, by ``line_id``.
 
     An order is the hash combined with a constant by XOR: its least element is the hash nearest to the
-    constant, which is a random shingle.
+    constant, which is a random window. A short line is padded, so that its ends have windows of their own, and also
+    has the ids of the line without its last (``head``) and its first character (``tail``).
     """
-    # Encoded in a step of its own: once a line, not once a shingle.
-    encoded = lines.select("line_id", F.encode("line", "UTF-32").alias("bytes"), F.expr(_shingles("line", size)).alias("starts"))
-    hashed = encoded.select("line_id", "bytes", F.explode("starts").alias("i")).select("line_id", F.expr(f"cast({_hashed('bytes', 'i', size)} & 2147483647L as int)").alias("h"))
+    pad = f"repeat('\\0', {WINDOW - 4})"
+    short = f"char_length(line) between 5 and {SHORT - 1}"
+    # Encoded in a step of its own: once a line, not once a window.
+    encoded = lines.select(
+        "line_id", F.expr(f"encode(if(char_length(line) < {SHORT}, concat({pad}, line, {pad}), line), 'UTF-8')").alias("bytes"),
+        F.expr(f"if({short}, xxhash64(left(line, char_length(line) - 1)), null)").alias("head"),
+        F.expr(f"if({short}, xxhash64(substring(line, 2)), null)").alias("tail"))
+    windows = encoded.select("*", F.explode(F.expr(f"sequence(1, greatest(length(bytes) - {WINDOW - 1}, 1))")).alias("i"))
+    hashed = windows.select("line_id", "head", "tail", F.expr(f"cast(xxhash64(substring(bytes, i, {WINDOW})) & 2147483647L as int)").alias("h"))
     orders = [(k * 0x7FFFFFFF // MINIMA) ^ (k * 7919) for k in range(MINIMA)]
-    return hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
+    return hashed.groupBy("line_id").agg(
+        F.max("head").alias("head"), F.max("tail").alias("tail"),
+        *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
+
+
+def meeting_places(signed: DataFrame) -> DataFrame:
+    """The buckets (``band``) of every line: one for each pair of minima, and for a short line its own id and those of its parts."""
+    pairs = [F.xxhash64(F.lit(b), f"s{i}", f"s{j}") for b, (i, j) in enumerate(BANDS)]
+    parts = F.expr("if(head is null, array(), array_distinct(array(line_id, head, tail)))")
+    # 48 bits: enough to keep billions of buckets apart, and less to shuffle than 64.
+    return signed.select("line_id", F.explode(F.concat(F.array(*pairs), parts)).alias("band")).select(
+        "line_id", F.expr(f"band & {2 ** 48 - 1}L").alias("band"))
 
 
 def shingle_hashes(line: str, size: int) -> str:
@@ -113,9 +134,7 @@ def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: f
     parities of their shingles first, which never rule out a similar pair. So every similar pair of a bucket ends in
     one component.
     """
-    bands = [F.hash(F.lit(b), *[f"s{k}" for k in band]) for b, band in enumerate(BANDS)]
-    signed = scratch.save(signatures(lines, size).select("line_id", F.array(*bands).alias("bands")))
-    met = signed.select("line_id", F.explode("bands").alias("band"))
+    met = meeting_places(scratch.save(signatures(lines)))
     # Aggregates are written before the join: Spark then knows their size, and can split large keys on the other side.
     shared = scratch.save(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"))
     met = scratch.save(met.join(shared, "band"))
