@@ -13,6 +13,7 @@ from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
 from tickweave.plans.incremental import current_bar_table
+from tickweave.sources import keyed
 from tickweave.sources.keyed import KeyedTable
 from tickweave.sources.landed import read_landed
 from tickweave.sources.sinks import read_quality_log
@@ -125,6 +126,18 @@ def test_a_merge_that_stops_midway_changes_nothing(spark, monkeypatch):
     assert before.count() == 3
 
 
+def test_a_merge_adds_files_until_a_part_has_many(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "GATHERED", 3)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="tickweave-keyed-") + "/t", ["k", "date"], dated_by="date")
+    before = set()
+    for v in range(6):
+        table.merge(spark.createDataFrame([("a", dt.date(2026, 1, 5), v)], "k string, date date, v int").coalesce(1))
+        assert [r.v for r in table.read().collect()] == [v]
+        files = set(table.read().inputFiles())
+        assert (before <= files) == (v != 3) and len(files) <= 3  # the fourth merge writes the part anew
+        before = files
+
+
 def test_quality_events_tell_every_growth_once(spark):
     # Made-up deliveries in four batches with a restart before the last two: a copy in a later batch is no growth.
     landing, work = tempfile.mkdtemp(prefix="tickweave-land-"), tempfile.mkdtemp(prefix="tickweave-work-")

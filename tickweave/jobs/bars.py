@@ -15,7 +15,7 @@ from tickweave.operators.bars import (adjust_prices as scale_prices, lookback_bo
 from tickweave.operators.dedup import surplus_per_key
 from tickweave.operators.windows import series_window, log_return, rolling_mean, rolling_volatility
 from tickweave.plans import audit, curate, incremental, ingest
-from tickweave.sources.landed import distinct_deliveries, landed_columns, read_feed_bars as typed_feed_bars
+from tickweave.sources.landed import distinct_deliveries, landed_columns, read_feed_bars as typed_feed_bars, type_bars
 from tickweave.sources.sinks import append_quality_events, read_quality_log, write_archive, write_table
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -------------------
@@ -271,7 +271,8 @@ def upsert_raw_bars(spark: SparkSession, root: str) -> DataFrame:
     """Replay the feed into a keyed raw-bar table in yearly batches of fetch time, oldest first."""
     t = Tables(spark, root)
     path = f"{folder(spark, 'upsert_raw_bars')}/current_bars"
-    typed = typed_feed_bars(t.feed_bars, t.instruments)
+    # Copies of a record need no step of their own: the merge keeps one row of a day. So a batch reads its year alone.
+    typed = type_bars(t.feed_bars, t.instruments)
     table = incremental.current_bar_table(spark, path)
     year = F.year("fetched_at")
     # Batch ids only (one value per year) reach the driver; the rows stay distributed.

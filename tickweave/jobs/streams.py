@@ -40,7 +40,7 @@ def stream_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     q = bar_streams.maintain_latest_bar(landed_stream(spark, landed_path(root, "feed_bars"), "feed_bars"),
                                         t.instruments, f"{base}/latest", f"{base}/checkpoint")
     run_to_end(q)
-    return KeyedTable(spark, f"{base}/latest", ["series_id"]).read().select(
+    return KeyedTable(spark, f"{base}/latest", ["series_id"], order_by=bar_streams.LATEST_ORDER).read().select(
         "series_id", "date", "close", "volume", "fetch_id", "fetched_at")
 
 

@@ -1,9 +1,10 @@
 """A keyed Parquet table that supports upserts (merge by key) without a table format.
 
 Rows lie in parts: one for each period of a date column (a year, or yyyy-MM for months), or a number of hash buckets.
-A merge reads the parts that the incoming rows touch and writes them anew into a folder of its own. A small list then
-names the folder of every part; readers follow the newest complete list, so a merge that stops midway changes nothing
-and can be repeated. With parts by date, a day's deliveries rewrite the last period however long the history is.
+A merge writes the incoming rows beside those of earlier merges, without shuffling or rereading anything, and readers take
+the latest row of every key. A part that has gathered rows of many merges is written anew, with one row for each key. A
+small list names the folders of every part; readers follow the newest complete list, so a merge that stops midway changes
+nothing and can be repeated.
 
 Merges are idempotent: with an ordering key the greater key wins, so a replayed batch changes nothing; without one
 the incoming rows replace stored rows of the same key, so replaying the same rows gives the same table.
@@ -20,6 +21,8 @@ from tickweave.operators.dedup import keep_last
 
 PART = "_part"
 EMPTY = "none"  # a part without rows, which keeps the columns of a new table
+MERGE = "_merge"  # number of the merge that wrote a row
+GATHERED = 20  # folders of a part before it is written anew
 
 
 class KeyedTable:
@@ -46,27 +49,37 @@ class KeyedTable:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _parts(self) -> tuple[int, dict[str, str]]:
-        """Number of the newest complete list, and the folder of every part in it."""
+    def _parts(self) -> tuple[int, dict[str, list[str]]]:
+        """Number of the newest complete list, and the folders of every part in it."""
         pattern, files = self._hadoop(f"{self.path}/lists/*/_SUCCESS")
         newest = max((int(f.getPath().getParent().getName()) for f in files.globStatus(pattern) or []), default=0)
-        if not newest:
-            return 0, {}
-        # One row for each part: as many as there are periods or buckets.
-        return newest, {r.part: r.folder for r in self.spark.read.parquet(f"{self.path}/lists/{newest}").collect()}
-
-    def _publish(self, number: int, parts: dict[str, str]) -> None:
-        rows = self.spark.createDataFrame(sorted(parts.items()), "part string, folder string")
+        parts: dict[str, list[str]] = {}
+        if newest:
+            # A few rows for each part: parts are as many as there are periods or buckets.
+            for r in self.spark.read.parquet(f"{self.path}/lists/{newest}").collect():
+                parts.setdefault(r.part, []).append(r.folder)
+        return newest, parts
+
+    def _publish(self, number: int, parts: dict[str, list[str]]) -> None:
+        rows = self.spark.createDataFrame([(p, f) for p in sorted(parts) for f in parts[p]], "part string, folder string")
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/lists/{number}")
 
-    def _read(self, parts: dict[str, str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path}/data/{folder}/{PART}={part}" for part, folder in parts.items()])
+    def _read(self, parts: dict[str, list[str]]) -> DataFrame:
+        return self.spark.read.parquet(*[
+            f"{self.path}/data/{folder}/{PART}={part}" for part, folders in parts.items() for folder in folders])
 
     def exists(self) -> bool:
         return bool(self._parts()[0])
 
     def read(self) -> DataFrame:
-        """Current rows. They stay readable during the next merge."""
+        """Current rows, those of equal ``bucket_by`` in one partition. They stay readable during the next merge."""
+        return self._latest_per_key(self._stored()).drop(MERGE)
+
+    def read_all(self) -> DataFrame:
+        """Rows of all merges, those replaced since included: the keys of ``read`` without its shuffle."""
+        return self._stored().drop(MERGE)
+
+    def _stored(self) -> DataFrame:
         number, parts = self._parts()
         if not number:
             raise FileNotFoundError(self.path)
@@ -74,19 +87,19 @@ class KeyedTable:
 
     def reset(self, schema) -> None:
         """Create (or empty) the table with the given row schema."""
-        folder = uuid.uuid4().hex
-        self.spark.createDataFrame([], schema).write.parquet(f"{self.path}/data/{folder}/{PART}={EMPTY}")
-        self._publish(self._parts()[0] + 1, {EMPTY: folder})
+        folder, number = uuid.uuid4().hex, self._parts()[0] + 1
+        rows = self.spark.createDataFrame([], schema).withColumn(MERGE, F.lit(number))
+        rows.write.parquet(f"{self.path}/data/{folder}/{PART}={EMPTY}")
+        self._publish(number, {EMPTY: [folder]})
 
     def _latest_per_key(self, df: DataFrame) -> DataFrame:
-        if self.order_by:
-            return keep_last(df, self.keys, self.order_by)
-        return df.dropDuplicates(self.keys)
+        return keep_last(df.repartition(*self.bucket_by), self.keys, self.order_by or [MERGE])
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write rows into a new folder and return it with its parts; a large part is written by many tasks."""
+    def _write(self, rows: DataFrame, number: int) -> tuple[str, list[str]]:
+        """Write rows into a new folder and return it with its parts."""
         folder = uuid.uuid4().hex
-        rows.withColumn(PART, self._part()).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/data/{folder}")
+        rows = rows if self.dated_by else rows.hint("rebalance", PART)  # or every task would write into every bucket
+        rows.withColumn(MERGE, F.lit(number)).write.partitionBy(PART).parquet(f"{self.path}/data/{folder}")
         self._made.add(folder)
         path, files = self._hadoop(f"{self.path}/data/{folder}")
         names = [f.getPath().getName() for f in files.listStatus(path)]
@@ -95,26 +108,24 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes`` into the table (creating it on first use)."""
         number, parts = self._parts()
-        # Written once before anything else needs them; parts that are new to the table are then complete.
-        incoming, touched = self._write(self._latest_per_key(changes))
+        incoming, touched = self._write(changes.withColumn(PART, self._part()), number + 1)
         if not touched:
             if not number:
                 self.reset(changes.schema)
             return
-        now = dict.fromkeys(touched, incoming)
-        old = {part: parts[part] for part in touched if part in parts}
-        if old:
-            stored, new = self._read(old), self._read(dict.fromkeys(old, incoming))
-            merged = self._latest_per_key(stored.unionByName(new)) if self.order_by else \
-                stored.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
-            now |= dict.fromkeys(old, self._write(merged)[0])
-        self._publish(number + 1, {**parts, **now})
-        self._forget(old, dict.fromkeys(old, incoming))
-
-    def _forget(self, *replaced: dict[str, str]) -> None:
+        now = parts | {part: [*parts.get(part, []), incoming] for part in touched}
+        full = {part: folders for part, folders in now.items() if len(folders) > GATHERED}
+        if full:
+            # A large part is written by many tasks.
+            rows = self._latest_per_key(self._read(full)).withColumn(PART, self._part()).hint("rebalance", PART)
+            now |= dict.fromkeys(full, [self._write(rows, number + 1)[0]])
+        self._publish(number + 1, now)
+        self._forget(full)
+
+    def _forget(self, replaced: dict[str, list[str]]) -> None:
         """Delete what the merge before this one replaced, as far as this object wrote it; readers may still use the rest."""
         for path in self._replaced:
             files = self._hadoop(path)
             files[1].delete(files[0], True)
-        self._replaced = [f"{self.path}/data/{folder}/{PART}={part}" for parts in replaced
-                          for part, folder in parts.items() if folder in self._made]
+        self._replaced = [f"{self.path}/data/{folder}/{PART}={part}" for part, folders in replaced.items()
+                          for folder in folders if folder in self._made]
