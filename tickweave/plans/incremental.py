@@ -17,6 +17,7 @@ from tickweave.operators.windows import with_rolling_metrics
 from tickweave.plans.curate import aligned_rates, attach_rates, trading_calendar
 from tickweave.plans.rates import monthly_changes
 from tickweave.sources.keyed import KeyedTable
+from tickweave.sources.sinks import write_and_read
 
 # Rows before the first affected day needed by the widest window (20-row mean: 19 earlier rows;
 # 14 returns need 14 earlier closes).
@@ -24,12 +25,12 @@ WARMUP_ROWS = 19
 
 
 def current_bar_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], dated_by="date",
+    return KeyedTable(spark, path, ["series_id", "date"], bucket_by=["series_id"], dated_by="date",
                       order_by=S.DELIVERY_ORDER)
 
 
 def curated_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["series_id", "date"], dated_by="date")
+    return KeyedTable(spark, path, ["series_id", "date"], bucket_by=["series_id"], dated_by="date")
 
 
 def upsert_batches(table: KeyedTable, typed_bars: DataFrame, batch_of, batch_ids) -> None:
@@ -48,12 +49,14 @@ def affected_from(changed_bars: DataFrame, changed_decisions: DataFrame | None,
 
 
 def recompute_curated(bars: DataFrame, affected: DataFrame, decisions: DataFrame, fill_gaps: bool = True,
-                      warmup: int = WARMUP_ROWS) -> DataFrame:
+                      warmup: int = WARMUP_ROWS, days: DataFrame | None = None, rates_path: str | None = None) -> DataFrame:
     """Curated rows of each affected series from its first affected day onward.
 
     ``bars`` are the current bars of all series (series_id, rate_id, date,
     OHLCV); only affected series are read. The gap-filled grid runs to the
-    latest bar of the whole table, as a full rebuild would.
+    latest bar of the whole table, as a full rebuild would. ``days`` may give the same
+    trading days more cheaply (replaced rows do no harm); with ``rates_path`` the aligned
+    rates are written there first, so that the bars need no shuffle to meet them.
     """
     b = bars.join(affected, "series_id", "inner")
     w = Window.partitionBy("series_id").orderBy("date")
@@ -61,7 +64,9 @@ def recompute_curated(bars: DataFrame, affected: DataFrame, decisions: DataFrame
     first = F.min(F.when(F.col("date") >= F.col("from_date"), F.col("_rn"))).over(Window.partitionBy("series_id"))
     part = b.withColumn("_first", first).filter(F.col("_rn") >= F.col("_first") - warmup)
     metrics = with_rolling_metrics(part, ["series_id"], "close").filter(F.col("date") >= F.col("from_date"))
-    horizon = bars.select(F.max("date")).scalar()
+    days = bars if days is None else days
+    horizon = days.select(F.max("date")).scalar()
     monthly = monthly_changes(decisions, fill_gaps=fill_gaps, extend_to=horizon if fill_gaps else None)
-    out = attach_rates(metrics, aligned_rates(trading_calendar(metrics), decisions, monthly))
+    aligned = aligned_rates(trading_calendar(days), decisions, monthly)
+    out = attach_rates(metrics, write_and_read(aligned, rates_path) if rates_path else aligned)
     return out.select(*S.CURATED_COLUMNS)

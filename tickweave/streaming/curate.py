@@ -10,6 +10,8 @@ from the decision date. The result equals a full gap-filled rebuild.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ class CuratedStreams:
     def _refresh(self, affected: DataFrame) -> None:
         if not self.bars.exists():
             return
-        rows = incremental.recompute_curated(self.bars.read(), affected, self._decisions(), fill_gaps=True)
+        rows = incremental.recompute_curated(self.bars.read(), affected, self._decisions(), fill_gaps=True,
+                                             days=self.bars.read_all(), rates_path=f"{self.folder}/rates/{uuid.uuid4().hex}")
         self.curated.merge(rows)
 
     def on_bars(self, batch: DataFrame, _epoch: int) -> None:
