@@ -1,6 +1,8 @@
 """Physical-plan properties that matter at scale, and results that ignore input order and partitioning."""
 
+import datetime as dt
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from tickweave import schemas as S
 from tickweave.jobs import bars as bar_jobs
 from tickweave.jobs import curated
 from tickweave.operators.bars import flatten_ticker_columns, flatten_ticker_objects
-from tickweave.plans import curate, rates
-from tickweave.sources.landed import read_landed
+from tickweave.plans import audit, curate, rates
+from tickweave.plans.incremental import current_bar_table, recompute_curated
+from tickweave.sources.landed import read_landed, type_bars
 
 
 def _plan(df) -> str:
@@ -98,3 +101,23 @@ def test_struct_columns_with_a_value_per_ticker_are_flattened(spark):
     wide = spark.sql("""select date'2026-01-02' as date, named_struct('A', 1.5D, 'B', 2.5D) as close,
                                named_struct('A', 7L, 'C', cast(null as bigint)) as volume""")
     assert sorted(tuple(r)[1:] for r in flatten_ticker_columns(wide).collect()) == [("A", 1.5, 7), ("B", 2.5, None)]
+
+
+def test_rates_meet_the_bars_of_all_runs_without_a_shuffle(spark):
+    root = tables_dir("sf0.001")
+    tables = [read_landed(spark, root, name) for name in ("feed_bars", "instruments", "rate_pages")]
+    path = tempfile.mkdtemp(prefix="tickweave-rates-") + "/rates"
+    plan = _plan(audit.restatement_audit(*tables, rates_path=path))
+    # Deliveries are reduced, and shuffled by series once: not by run, by rate, or to find a day's earlier run.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2, plan
+
+
+def test_a_refresh_shuffles_stored_bars_once(spark):
+    root = tables_dir("sf0.001")
+    table = current_bar_table(spark, tempfile.mkdtemp(prefix="tickweave-keyed-") + "/t")
+    table.merge(type_bars(read_landed(spark, root, "feed_bars"), read_landed(spark, root, "instruments")))
+    decisions = rates.decisions_from_pages(read_landed(spark, root, "rate_pages"))
+    affected = spark.createDataFrame([("X", dt.date(2026, 1, 1))], "series_id string, from_date date")
+    path = tempfile.mkdtemp(prefix="tickweave-rates-") + "/rates"
+    plan = _plan(recompute_curated(table.read(), affected, decisions, days=table.read_all(), rates_path=path))
+    assert len(re.findall(r"REPARTITION_BY_COL", plan)) == 1 and not re.search(r"Exchange hashpartitioning\(rate_id", plan), plan
