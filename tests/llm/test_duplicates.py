@@ -200,3 +200,10 @@ def test_most_similar_lines_are_found_and_no_others(spark):
         near = [(i, j) for i, j in pairs if len(texts[i]) in length]
         assert len(near) > 150
         assert sum(i in got and got[i] == got.get(j) for i, j in near) >= 0.9 * len(near)
+
+
+def test_unrelated_lines_do_not_meet_by_chance(spark):
+    # Made-up signatures without a minimum in common but by chance.
+    minima = [f"cast(xxhash64(id, {k}) & 2147483647L as int) as s{k}" for k in range(lines.MINIMA)]
+    signed = spark.range(200_000).selectExpr("id as line_id", "cast(null as bigint) as head", "cast(null as bigint) as tail", *minima)
+    assert lines.meeting_places(signed).groupBy("band").count().filter("count > 1").count() <= 2
