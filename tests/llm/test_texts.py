@@ -203,3 +203,14 @@ def test_empty_tables_give_empty_results(spark):
     assert bpe.encode_texts(empty, RANKS).isEmpty()
     assert licenses.find_licenses(empty).isEmpty()
     assert mixing.mix_sources(empty).isEmpty()
+
+
+def test_words_of_letters_are_encoded_without_splitting():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_store.FragmentEncoder(file.read())
+    tokenizer = encoder._tokenizer
+    letters = "".join(c for c in map(chr, range(0x10000)) if token_store.WORD.fullmatch(c) and c != " ")
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str(f" {letters}")) == 1
+    fragments = [" word", "Wörter", " слово", "文字", "한국어", " x1", "\n\nnext", " don't", "<|endoftext|>", " ", "", "a" * 65]
+    assert list(encoder.encode_new(fragments)) == [
+        np.array(tokenizer.encode(f, add_special_tokens=False).ids, "<u4").tobytes() for f in fragments]
