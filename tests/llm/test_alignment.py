@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -69,3 +70,15 @@ def test_blocks_of_long_texts_change_nothing():
     small, whole = alignment.PieceEncoder(model, 7), alignment.PieceEncoder(model)
     texts = [t for t in ODD_TEXTS if t] + [prose(i, 60) + "   \n x  " * (i % 4) for i in range(30)] + ["word  " * 9, " a b c d e f g h ", "漢字 テスト です    "]
     assert small.encode(texts) == whole.encode(texts)
+
+
+def test_long_rows_are_aligned_in_stretches():
+    a = {0: b"ab", 1: b"c", 2: b" d", 3: b"a"}
+    b = {0: b"a", 1: b"bc", 2: b" ", 3: b"d"}
+    row = np.array([0, 1, 2, 3] * 50), np.array([0, 1, 2, 3, 0] * 50)
+    rows = [row, (row[0][:4], row[1][:5])]
+    whole = alignment.Aligner(a, b).align(rows)
+    assert whole[1][1] == "0,1|0,1;2|2,3;3|0" and (whole[1][0] & 3).tolist() == [0, 1, 1, 2, 3, 0]
+    for most in (1, 7, 120):
+        parts = alignment.Aligner(a, b, most).align(rows)
+        assert [(x.tolist(), groups) for x, groups in parts] == [(x.tolist(), groups) for x, groups in whole]

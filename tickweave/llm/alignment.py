@@ -1,7 +1,6 @@
 """Aligns the tokens of two tokenizers and counts which of their ids stand for the same text.
 
-Both tokenizers encode the whole text. Where both begin a token that starts with a space at the same byte, the text
-is cut into windows, mostly words, and every distinct window (the ids of both sides) is aligned once. Documents travel
+Both tokenizers encode the whole text, and the ends of both rows of tokens are merged. Documents travel
 in packs with a table of their id pairs, so that corpus-wide counts are shuffled once a pack, not once a document.
 """
 
@@ -21,16 +20,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tickweave.llm.tables import Scratch
-from tickweave.llm.token_store import FragmentEncoder, Memory
+from tickweave.llm.token_store import FragmentEncoder, byte_characters
 
 EDGE = re.compile("(?<=[^ ])(?= .)", re.DOTALL)
 
 
 def byte_level_tokens(tokenizer_json: str) -> dict[int, bytes]:
     """Bytes of every id of a byte-level vocabulary, whose characters stand for one byte each."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = {c: b for b, c in byte_characters().items()}
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab()
     return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
@@ -60,65 +57,64 @@ class PieceEncoder:
 
 
 class Aligner:
-    """Aligns rows of ids of the same bytes, every distinct window once."""
+    """Aligns rows of ids of the same bytes, many rows at once; a row of more than ``most`` ids is aligned in stretches."""
 
-    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], remember: int = 60_000):
-        self._sides = []
+    def __init__(self, a_tokens: dict[int, bytes], b_tokens: dict[int, bytes], most: int = 500_000):
+        self._sizes = []
         for tokens in (a_tokens, b_tokens):
             size = np.zeros(max(tokens) + 1, dtype=np.int64)
-            marked = np.zeros(len(size), dtype=bool)
-            for i, token in tokens.items():
-                size[i], marked[i] = len(token), token[:1] == b" "
-            self._sides.append((size, marked))
-        self._n_ids = max(len(size) for size, _ in self._sides)
-        self._names = [f"{i}{end}" for end in ",|;" for i in range(self._n_ids)]
-        self._memory = Memory(self._align_windows, remember)
+            size[list(tokens)] = [len(token) for token in tokens.values()]
+            self._sizes.append(size)
+        self._n_ids = max(map(len, self._sizes))
+        self._names = np.array([f"{i}{end}" for end in ",|;" for i in range(self._n_ids)], dtype=object)
+        self._most = most
 
     def align(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, str]]:
         """For each row its linked id pairs (``a << 32 | b``), one for each overlap of two tokens, and its groups as text."""
-        cut = [self._windows(a, b) for a, b in rows]
-        known = self._memory.of({w for windows in cut for w in windows})
-        found = [[known[w] for w in windows] for windows in cut]
-        return [(np.frombuffer(b"".join([f[0] for f in windows]), np.int64), "".join([f[1] for f in windows])[:-1]) for windows in found]
-
-    def _windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
-        """Ids of both sides between places where both begin a token that starts with a space."""
-        starts = []
-        for ids, (size, marked) in zip((a, b), self._sides):
-            places = np.flatnonzero(marked[ids])
-            starts.append(((np.cumsum(size[ids]) - size[ids])[places], places))
-        (a_at, a_places), (b_at, b_places) = starts
-        near = np.minimum(np.searchsorted(b_at, a_at), max(len(b_at) - 1, 0))
-        both = np.flatnonzero(b_at[near] == a_at) if len(b_at) else np.empty(0, np.int64)
-        a_cuts, b_cuts = (4 * a_places[both]).tolist(), (4 * b_places[near[both]]).tolist()
-        if not a_cuts or a_cuts[0] or b_cuts[0]:
-            a_cuts, b_cuts = [0, *a_cuts], [0, *b_cuts]
-        a_bytes, b_bytes = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
-        return [(a_bytes[i:j], b_bytes[k:m]) for i, j, k, m in zip(
-            a_cuts, [*a_cuts[1:], len(a_bytes)], b_cuts, [*b_cuts[1:], len(b_bytes)])]
-
-    def _align_windows(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, str]]:
-        """Links and groups of each window; they are laid end to end, as their sides end together."""
-        if not windows:
-            return
-        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*windows))
-        a_ends, b_ends = (np.cumsum(size[ids]) for ids, (size, _) in zip((a, b), self._sides))
-        overlaps = np.union1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, overlaps)] << 32 | b[np.searchsorted(b_ends, overlaps)]
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        if sum(len(a) for a, _ in rows) <= self._most:
+            return self._align(rows) if rows else []
+        found = []
+        for a, b in rows:
+            links, groups = zip(*[self._align([part])[0] for part in self._stretches(a, b)])
+            found.append((np.concatenate(links), ";".join(groups)))
+        return found
+
+    def _ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+
+    def _stretches(self, a: np.ndarray, b: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """A row cut where both sides end a token."""
+        a_ends, b_ends = self._ends(a, b)
+        at = np.searchsorted(b_ends, a_ends)
+        both = np.flatnonzero(b_ends[at] == a_ends)  # the last token is always among them
+        cuts = np.unique(both[np.searchsorted(both, np.arange(self._most, len(a), self._most))])
+        cuts = cuts[cuts < len(a) - 1]
+        return list(zip(np.split(a, cuts + 1), np.split(b, at[cuts] + 1)))
+
+    def _align(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, str]]:
+        """Rows are laid end to end, as their sides end together."""
+        a, b = (np.concatenate(side) for side in zip(*rows))
+        ends = np.concatenate(self._ends(a, b))
+        order = np.argsort(ends, kind="stable")  # where both sides end a token, that of A comes first
+        of_a, ends = order < len(a), ends[order]
+        again = np.append(False, ends[1:] == ends[:-1])
+        # Up to each different end, one token of A overlaps one of B.
+        overlaps = np.flatnonzero(~again)
+        a_place = (np.cumsum(of_a) - of_a)[overlaps]
+        links = a[a_place] << 32 | b[overlaps - a_place]
         # Tokens by group, those of A first; each is followed by what separates it from the next one.
-        part = np.concatenate((2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1))
-        order = np.argsort(part, kind="stable")
-        step = np.diff(part[order], append=2 * len(shared))
-        kind = np.where(step == 0, 0, np.where(part[order] % 2 == 0, 1, 2))
-        names = [self._names[i] for i in (np.concatenate((a, b))[order] + kind * self._n_ids).tolist()]
-        n_tokens = np.cumsum([len(x) + len(y) for x, y in windows]) // 4
-        window_ends = a_ends[np.cumsum([len(x) for x, _ in windows]) // 4 - 1]
-        n_links = (np.searchsorted(overlaps, window_ends) + 1) * 8
-        data, i, k = links.tobytes(), 0, 0
-        for j, m in zip(n_tokens.tolist(), n_links.tolist()):
-            yield data[k:m], "".join(names[i:j])
-            i, k = j, m
+        part = np.empty(len(order), dtype=np.int64)
+        part[order] = 2 * (np.cumsum(np.append(again[1:], False)) - np.append(again[1:], False)) + ~of_a
+        part[order[again]] -= 2  # the second token of a shared end still belongs to the group that ends there
+        by_group = np.argsort(part, kind="stable")
+        part = part[by_group]
+        step = np.diff(part, append=part[-1] + 1)
+        kind = np.where(step == 0, 0, np.where(part % 2 == 0, 1, 2))
+        names = self._names[np.concatenate((a, b))[by_group] + kind * self._n_ids].tolist()
+        n_tokens = np.cumsum([len(x) + len(y) for x, y in rows]).tolist()
+        row_ends = self._ends(a, b)[0][np.cumsum([len(x) for x, _ in rows]) - 1]
+        n_links = (np.searchsorted(ends[overlaps], row_ends) + 1).tolist()
+        return [(links[k:m], "".join(names[i:j])[:-1]) for i, j, k, m in zip([0, *n_tokens], n_tokens, [0, *n_links], n_links)]
 
 
 _aligners: dict[tuple[str, str], tuple[FragmentEncoder, PieceEncoder, dict, Aligner]] = {}
