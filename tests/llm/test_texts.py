@@ -212,5 +212,5 @@ def test_words_of_letters_are_encoded_without_splitting():
     letters = "".join(c for c in map(chr, range(0x10000)) if token_store.WORD.fullmatch(c) and c != " ")
     assert len(tokenizer.pre_tokenizer.pre_tokenize_str(f" {letters}")) == 1
     fragments = [" word", "Wörter", " слово", "文字", "한국어", " x1", "\n\nnext", " don't", "<|endoftext|>", " ", "", "a" * 65]
-    assert list(encoder.encode_new(fragments)) == [
+    assert [encoder.encode_new(f) for f in fragments] == [
         np.array(tokenizer.encode(f, add_special_tokens=False).ids, "<u4").tobytes() for f in fragments]

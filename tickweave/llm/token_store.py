@@ -13,7 +13,7 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,28 +107,26 @@ class PackedIds:
         return out
 
 
-class Memory:
-    """Results for distinct texts, made once and kept while they are in use.
+class Memory(dict):
+    """Results for distinct texts, made when first asked for and kept while they are in use.
 
-    Holds at most about twice ``remember`` of them: when the newer half is full, it replaces the older one, and what is
-    asked for again moves on.
+    ``tidy`` keeps it at about twice ``remember`` of them: when the newer half is full, it replaces the older one, and
+    what is asked for again moves on.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable], remember: int):
-        self._make, self._remember = make, remember
-        self._newer: dict = {}
-        self._older: dict = {}
+    def __init__(self, make: Callable[[str], bytes], remember: int):
+        super().__init__()
+        self._make, self._remember, self._older = make, remember, {}
 
-    def of(self, texts: set[str]) -> dict:
-        """A dictionary that has the results of all these texts, valid until the next call."""
-        if len(self._newer) > self._remember:
-            self._older, self._newer = self._newer, {}
-        newer, older = self._newer, self._older
-        missing = texts.difference(newer)
-        newer.update([(t, older[t]) for t in missing if t in older])
-        new = [t for t in missing if t not in older]
-        newer.update(zip(new, self._make(new)))
-        return newer
+    def __missing__(self, text: str) -> bytes:
+        found = self._older.get(text)
+        self[text] = found = self._make(text) if found is None else found
+        return found
+
+    def tidy(self) -> None:
+        if len(self) > self._remember:
+            self._older = dict(self)
+            self.clear()
 
 
 def byte_characters() -> dict[int, str]:
@@ -155,26 +153,17 @@ class FragmentEncoder:
                              and all(t.special for t in self._tokenizer.get_added_tokens_decoder().values()))
         self._memory = Memory(self.encode_new, remember)
 
-    def encode_new(self, fragments: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [self._whole_words and WORD.fullmatch(f) is not None for f in fragments]
-        others = self._encode_others([f for f, word in zip(fragments, words) if not word])
-        for fragment, word in zip(fragments, words):
-            if word:
-                characters = fragment.encode().decode("latin-1").translate(self._characters)
-                yield array("I", [t.id for t in self._model.tokenize(characters)]).tobytes()
-            else:
-                yield next(others)
-
-    def _encode_others(self, fragments: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(fragments), 1000):
-            for e in self._tokenizer.encode_batch_fast(fragments[first:first + 1000], add_special_tokens=False):
-                yield array("I", e.ids).tobytes()
+    def encode_new(self, fragment: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        if self._whole_words and WORD.fullmatch(fragment):
+            characters = fragment.encode().decode("latin-1").translate(self._characters)
+            return array("I", [t.id for t in self._model.tokenize(characters)]).tobytes()
+        return array("I", self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if SEPARATORS.search(t) else FRAGMENT.findall(t) for t in texts]
-        known = self._memory.of({f for fragments in cut for f in fragments})
-        return [b"".join([known[f] for f in fragments]) for fragments in cut]
+        self._memory.tidy()
+        ids_of = self._memory.__getitem__
+        return [b"".join(map(ids_of, [t] if SEPARATORS.search(t) else FRAGMENT.findall(t))) for t in texts]
 
 
 _encoders: dict[str, FragmentEncoder] = {}
