@@ -202,6 +202,17 @@ def test_most_similar_lines_are_found_and_no_others(spark):
         assert sum(i in got and got[i] == got.get(j) for i, j in near) >= 0.9 * len(near)
 
 
+def test_lines_meet_in_few_places_whatever_their_number_of_words(spark):
+    # Made-up lines of 8 to 17 words and one of 60; a space is put into each for the test.
+    texts = [t for i in range(60) for line in [prose(3000 + i, 8 + i % 10)] if len(line) > 42 for t in (line, line[:20] + " " + line[20:])]
+    rows = spark.createDataFrame(list(enumerate([*texts, prose(9, 60)])), "line_id bigint, line string")
+    places = lines.meeting_places(lines.signatures(rows.filter(f"line_id = {len(texts)}")))
+    assert 0 < places.count() <= lines.MINIMA
+    got = {r.node: r.component for r in lines.line_components(rows, Scratch(spark, "test"), 4, 0.8).collect()}
+    assert len(texts) > 60 and len(texts) not in got
+    assert sum(got.get(i) == i == got.get(i + 1) for i in range(0, len(texts), 2)) >= 0.9 * len(texts) / 2
+
+
 def test_unrelated_lines_do_not_meet_by_chance(spark):
     # Made-up signatures without a minimum in common but by chance.
     minima = [f"cast(xxhash64(id, {k}) & 2147483647L as int) as s{k}" for k in range(lines.MINIMA)]

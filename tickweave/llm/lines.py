@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.llm.components import connected_components
 from tickweave.llm.tables import Scratch, pack
 
-# A signature has 12 minima over windows of ten bytes. Lines meet if two minima of the same group of four agree: a few changed
-# characters leave many windows whole, while unrelated lines hardly ever share two.
+# A signature has 12 minima over windows of two words, or of ten bytes where words are few or long. Lines meet if two minima of
+# the same group of three agree: a few changed characters leave many windows whole, while unrelated lines hardly ever share two.
 MINIMA = 12
 WINDOW = 10
-BANDS = [pair for group in range(0, MINIMA, 4) for pair in combinations(range(group, group + 4), 2)]
+BANDS = [pair for group in range(0, MINIMA, 3) for pair in combinations(range(group, group + 3), 2)]
 SHORT = 16  # characters; shorter lines have few windows
 WORDS = 16  # of 64 parities each; a power of two
 HUBS = (8, 32)  # by pass
@@ -39,22 +39,32 @@ def signatures(lines: DataFrame) -> DataFrame:
     """Least hash of every line's windows under each of MINIMA orders, by ``line_id``.
 
     An order is the hash combined with a constant by XOR: its least element is the hash nearest to the
-    constant, which is a random window. A short line is padded, so that its ends have windows of their own, and also
+    constant, which is a random window. Two short words stand in too many lines: they count only where nothing else does.
+    Lines with few or long words have windows of bytes, those between have a signature of each kind, so that a
+    changed space parts no lines. A short line is padded, so that its ends have windows of their own, and also
     has the ids of the line without its last (``head``) and its first character (``tail``).
     """
     pad = f"repeat('\\0', {WINDOW - 4})"
     short = f"char_length(line) between 5 and {SHORT - 1}"
-    # Encoded in a step of its own: once a line, not once a window.
-    encoded = lines.select(
-        "line_id", F.expr(f"encode(if(char_length(line) < {SHORT}, concat({pad}, line, {pad}), line), 'UTF-8')").alias("bytes"),
+    # Split and encoded in a step of its own: once a line, not once a window.
+    cut = lines.select(
+        "line_id", F.split("line", " ").alias("words"), F.expr("octet_length(line)").alias("size"),
+        F.expr(f"encode(if(char_length(line) < {SHORT}, concat({pad}, line, {pad}), line), 'UTF-8')").alias("bytes"),
         F.expr(f"if({short}, xxhash64(left(line, char_length(line) - 1)), null)").alias("head"),
         F.expr(f"if({short}, xxhash64(substring(line, 2)), null)").alias("tail"))
-    windows = encoded.select("*", F.explode(F.expr(f"sequence(1, greatest(length(bytes) - {WINDOW - 1}, 1))")).alias("i"))
-    hashed = windows.select("line_id", "head", "tail", F.expr(f"cast(xxhash64(substring(bytes, i, {WINDOW})) & 2147483647L as int)").alias("h"))
-    orders = [(k * 0x7FFFFFFF // MINIMA) ^ (k * 7919) for k in range(MINIMA)]
-    return hashed.groupBy("line_id").agg(
+    kinds = cut.select("*", F.explode(F.expr(
+        "case when size(words) < 10 or size > 16 * size(words) then array(false) "
+        "when size(words) < 16 or size > 12 * size(words) then array(false, true) else array(true) end")).alias("by_word"))
+    windows = kinds.select("*", F.explode(F.expr(
+        f"sequence(1, if(by_word, size(words) - 1, greatest(length(bytes) - {WINDOW - 1}, 1)))")).alias("i"))
+    hashed = windows.select(
+        "line_id", "by_word", "head", "tail",
+        F.expr(f"cast(if(by_word, xxhash64(words[i - 1], words[i]), xxhash64(substring(bytes, i, {WINDOW}))) & {2 ** 30 - 1}L as int)").alias("h"),
+        F.expr(f"if(by_word and octet_length(words[i - 1]) + octet_length(words[i]) < 8, {2 ** 30}, 0)").alias("last"))
+    orders = [(k * 0x3FFFFFFF // MINIMA) ^ (k * 7919) for k in range(MINIMA)]
+    return hashed.groupBy("line_id", "by_word").agg(
         F.max("head").alias("head"), F.max("tail").alias("tail"),
-        *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{k}") for k, m in enumerate(orders)])
+        *[F.min(F.col("h").bitwiseXOR(F.lit(m)).bitwiseOR(F.col("last"))).alias(f"s{k}") for k, m in enumerate(orders)]).drop("by_word")
 
 
 def meeting_places(signed: DataFrame) -> DataFrame:
@@ -134,10 +144,9 @@ def line_components(lines: DataFrame, scratch: Scratch, size: int, similarity: f
     parities of their shingles first, which never rule out a similar pair. So every similar pair of a bucket ends in
     one component.
     """
-    met = meeting_places(scratch.save(signatures(lines)))
-    # Aggregates are written before the join: Spark then knows their size, and can split large keys on the other side.
-    shared = scratch.save(met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"))
-    met = scratch.save(met.join(shared, "band"))
+    # Counted where they meet: nearly all buckets have one line, so a join with the others would send every row twice.
+    met = meeting_places(signatures(lines)).withColumn("n", F.count("*").over(Window.partitionBy("band")))
+    met = scratch.save(met.filter("n > 1").select("band", "line_id"))
     wanted = lines.select("line_id", "line").join(met.select("line_id").distinct(), "line_id", "left_semi")
     texts = scratch.save(wanted.dropDuplicates(["line_id"]))
     odd = scratch.save(parities(texts, size))
