@@ -18,6 +18,7 @@ from tickweave.sources.landed import read_landed, type_bars
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)  # filters are otherwise cut off after 100 characters
     return df._jdf.queryExecution().executedPlan().toString()
 
 
